@@ -1,0 +1,88 @@
+"""Gap filling of hourly series: zeros, or linear interpolation by grid position.
+
+Linear fill of a column, per series and optional block of positions: an
+observed value stays; a row with no earlier observation stays NULL; a row with
+an earlier observation ``p`` but no later one repeats ``p``; otherwise
+``p.v + (n.v - p.v) * (rkn - p.rkn) / (n.rkn - p.rkn)``.
+
+The nearest earlier and later observations come from two running
+``last(..., ignorenulls=True)`` windows, one ascending and one descending by
+``rkn``, each framed ``unboundedPreceding .. currentRow``. That keeps the work
+linear in the series length (a frame ending at ``unboundedFollowing`` would be
+quadratic). The windows are partitioned by series and block, so a block is the
+largest unit any task has to hold, and a series is bounded by its time span,
+not by its tick count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickspark.schemas import HOURLY_PRICE_COLUMNS
+from tickspark.session import KEYS
+
+FILLS = ("none", "zero", "linear")
+
+
+def zero_fill(hourly: DataFrame, columns=HOURLY_PRICE_COLUMNS) -> DataFrame:
+    """Replace missing hourly means with 0; observed zeros stay 0."""
+    return hourly.select(
+        *[
+            F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in columns else F.col(c)
+            for c in hourly.columns
+        ]
+    )
+
+
+def linear_fill_column(c: str, asc: Window, desc: Window):
+    """The linearly filled value of column ``c`` for the given windows."""
+    anchor = F.when(F.col(c).isNotNull(), F.struct(F.col("rkn").alias("k"), F.col(c).alias("v")))
+    prev = F.last(anchor, ignorenulls=True).over(asc)
+    nxt = F.last(anchor, ignorenulls=True).over(desc)
+    interpolated = prev["v"] + (nxt["v"] - prev["v"]) * (F.col("rkn") - prev["k"]) / (
+        nxt["k"] - prev["k"]
+    )
+    return (
+        F.when(F.col(c).isNotNull(), F.col(c))
+        .when(prev.isNull(), F.lit(None).cast("double"))
+        .when(nxt.isNull(), prev["v"])
+        .otherwise(interpolated)
+    )
+
+
+def linear_fill(
+    hourly: DataFrame,
+    columns=HOURLY_PRICE_COLUMNS,
+    block_hours: int | None = 1000,
+    keys=KEYS,
+) -> DataFrame:
+    """Linear interpolation by ``rkn`` per series, within blocks of positions.
+
+    ``block_hours`` splits each series into blocks ``(rkn - 1) div block_hours``
+    that are filled independently, so a gap across a block edge is held flat to
+    the block's end and stays NULL from the next block's start to its first
+    observation. ``None`` fills each whole series.
+    """
+    parts = list(keys)
+    if block_hours is not None:
+        if block_hours < 1:
+            raise ValueError("block_hours must be positive")
+        parts.append(F.floor((F.col("rkn") - 1) / F.lit(block_hours)))
+    base = Window.partitionBy(*parts)
+    asc = base.orderBy(F.col("rkn").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    desc = base.orderBy(F.col("rkn").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hourly.select(
+        *[linear_fill_column(c, asc, desc).alias(c) if c in columns else F.col(c) for c in hourly.columns]
+    )
+
+
+def fill_hourly(hourly: DataFrame, fill: str, block_hours: int | None = 1000) -> DataFrame:
+    """Apply one fill policy: ``'none'``, ``'zero'`` or ``'linear'``."""
+    if fill == "none":
+        return hourly
+    if fill == "zero":
+        return zero_fill(hourly)
+    if fill == "linear":
+        return linear_fill(hourly, block_hours=block_hours)
+    raise ValueError(f"fill must be one of {FILLS}, not {fill!r}")
