@@ -43,11 +43,12 @@ def resample_hourly(ticks: DataFrame, *, fill: str = "linear", grid: str = "step
 
 def new_hourly_rows(ticks: DataFrame, run_id=None, fills=None,
                     block_hours: int | None = DEFAULT_BLOCK_HOURS,
-                    default_fill: str = "linear") -> DataFrame:
+                    default_fill: str = "linear", keep_observed: bool = False) -> DataFrame:
     """Refreshed hourly rows for every series in ``ticks``, filled per exchange.
 
     One plan serves all exchanges: the linear fill and the zero fill are both
     expressed and each row takes the one of its exchange's policy.
+    ``keep_observed`` also returns the unfilled means as ``observed_<column>``.
     """
     fills = dict(EXCHANGE_FILLS if fills is None else fills)
     gaps = hourly_with_gaps(ticks)
@@ -69,7 +70,9 @@ def new_hourly_rows(ticks: DataFrame, run_id=None, fills=None,
                     "linear": linear_fill_column(c, asc, desc)}[default_fill]
         return expr.otherwise(fallback)
 
-    out = gaps.select(*KEYS, "order_date", *[by_policy(c).alias(c) for c in HOURLY_PRICE_COLUMNS], "rkn")
+    observed = [F.col(c).alias(f"observed_{c}") for c in HOURLY_PRICE_COLUMNS] if keep_observed else []
+    out = gaps.select(*KEYS, "order_date", *[by_policy(c).alias(c) for c in HOURLY_PRICE_COLUMNS], "rkn",
+                      *observed)
     if run_id is not None:
         out = out.withColumn("run_id", F.lit(run_id).cast("bigint"))
     return out
