@@ -140,3 +140,43 @@ SELECT exchange, symbol, order_date,
             THEN 'same' ELSE 'changed' END AS status,
        ol AS old_lastprice, nl AS new_lastprice
 FROM j"""
+
+
+def next_hour_lastprice_forecast(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
+    """Forecast each series' next-hour last price from its refreshed hourly history.
+
+    The history is the stored table merged with rows recomputed from all ticks
+    (as a refresh would leave it, without writing it).
+    """
+    from tickspark.operators.forecast import next_hour_forecast
+    from tickspark.plans.refresh import refreshed_table
+
+    stored = common.hourly_prices(spark, root)
+    history = refreshed_table(stored, common.ticks(spark, root), next_run_id(stored))
+    return next_hour_forecast(history, window_hours)
+
+
+_GAP_NEW = """
+new AS (
+  SELECT f.exchange, f.symbol, f.order_date, g.lastprice AS observed,
+         CASE WHEN f.exchange = 'bitmex' THEN coalesce(g.lastprice, 0) ELSE f.lastprice END AS lastprice
+  FROM filled f JOIN gaps g USING (exchange, symbol, order_date)
+),
+per_series AS (
+  SELECT exchange, symbol, count(*) AS grid_hours,
+         count(*) FILTER (WHERE observed IS NULL) AS empty_hours,
+         count(*) FILTER (WHERE lastprice IS NULL) AS null_after_fill,
+         max(order_date) AS last_grid_hour
+  FROM new GROUP BY ALL
+)"""
+
+HOURLY_GAP_REPORT_SQL = hourly_jobs._with(
+    hourly_jobs._TICKS.format(where=""), hourly_jobs._MEANS, hourly_jobs._BOUNDS, hourly_jobs._STEPPED,
+    hourly_jobs._GAPS, hourly_jobs._linear_sql("(rkn - 1) // 1000"), _GAP_NEW,
+) + """
+SELECT p.exchange, p.symbol, p.grid_hours, p.empty_hours, p.null_after_fill,
+       p.last_grid_hour < date_trunc('hour', b.hi) AS lost_last_hour,
+       CASE WHEN p.last_grid_hour < date_trunc('hour', b.hi) THEN coalesce(m.n_ticks, 0) ELSE 0 END
+         AS ticks_off_grid
+FROM per_series p JOIN bounds b USING (exchange, symbol)
+LEFT JOIN means m ON m.exchange = p.exchange AND m.symbol = p.symbol AND m.order_date = date_trunc('hour', b.hi)"""

@@ -76,3 +76,11 @@ BINANCE_TRADES = "array<struct<price:string,time:string>>"
 BITMEX_INSTRUMENTS = (
     "array<struct<askPrice:string,bidPrice:string,lastPrice:string,timestamp:string>>"
 )
+
+# Raw ticks with their validation reason (NULL for a valid tick).
+VALIDATED_TICKS = T.StructType(RAW_TICKS.fields + [T.StructField("reason", T.StringType())])
+
+# Hourly means per series and hour with ticks, and the hour's tick count.
+HOURLY_MEANS = T.StructType(
+    [f for f in HOURLY.fields if f.name != "rkn"] + [T.StructField("n_ticks", T.LongType())]
+)
