@@ -26,7 +26,7 @@ LATEST_COLUMNS = RAW_TICKS.fieldNames()
 
 
 def ingest_stream(spark: SparkSession, polls_path: str, tick_table: str, checkpoint: str,
-                  **trigger):
+                  max_files_per_trigger: int | None = None, **trigger):
     """Landed polls of both exchanges → one raw tick table, one streaming query.
 
     Each micro-batch is parsed and appended with :func:`ingest_polls`, which
@@ -38,12 +38,13 @@ def ingest_stream(spark: SparkSession, polls_path: str, tick_table: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_polls(batch.sparkSession, batch, tick_table)
 
-    return start(read_stream(spark, polls_path, LANDED_POLLS), handle, checkpoint,
+    return start(read_stream(spark, polls_path, LANDED_POLLS, max_files_per_trigger), handle, checkpoint,
                  **trigger)
 
 
 def validation_stream(spark: SparkSession, ticks_path: str, clean_table: str, quarantine_table: str,
-                      checkpoint: str, min_time, max_time, **trigger):
+                      checkpoint: str, min_time, max_time,
+                      max_files_per_trigger: int | None = None, **trigger):
     """Raw ticks → clean table and quarantine table (with reason), continuously.
 
     Each micro-batch is written to its own ``batch_id=<n>`` folder of both
@@ -58,7 +59,7 @@ def validation_stream(spark: SparkSession, ticks_path: str, clean_table: str, qu
         checked.where(~valid).write.mode("overwrite").parquet(f"{quarantine_table}/batch_id={batch_id}")
         checked.unpersist()
 
-    return start(read_stream(spark, ticks_path, RAW_TICKS), handle, checkpoint, **trigger)
+    return start(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger), handle, checkpoint, **trigger)
 
 
 def _upsert_series(spark: SparkSession, table: str, updates: DataFrame, key_columns,
@@ -88,11 +89,12 @@ def store_stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpoint: str, **trigger):
+def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, **trigger):
     """Keep the latest tick of every series: greatest datetime, then loaded_at,
     lastPrice, askPrice, bidPrice (NULL and NaN lowest)."""
     prepare_session(spark)
-    ticks = read_stream(spark, ticks_path, RAW_TICKS).where(F.col("datetime").isNotNull())
+    ticks = read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger).where(F.col("datetime").isNotNull())
     ranked = ticks.select(
         *KEYS,
         F.struct("datetime", "loaded_at", *[clean_price(c).alias(c) for c in ("lastPrice", "askPrice", "bidPrice")])
@@ -108,14 +110,15 @@ def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpo
     return start(latest, handle, checkpoint, output_mode="update", **trigger)
 
 
-def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkpoint: str, **trigger):
+def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, **trigger):
     """Hourly means per series, revised whenever a tick of that hour arrives.
 
     A streaming aggregate in update mode emits the hours each batch changed
     with their exact new means; they replace the stored rows of those hours.
     """
     prepare_session(spark)
-    ticks = prepare_ticks(read_stream(spark, ticks_path, RAW_TICKS))
+    ticks = prepare_ticks(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger))
     means = ticks.groupBy(*KEYS, floor_hour("datetime").alias("order_date")).agg(
         *[F.avg(s).alias(d) for s, d in zip(PRICE_COLUMNS, HOURLY_PRICE_COLUMNS)],
         F.count(F.lit(1)).alias("n_ticks"),
@@ -128,7 +131,7 @@ def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkp
 
 
 def hourly_refresh_stream(spark: SparkSession, ticks_path: str, store_path: str, history: str,
-                          checkpoint: str, **trigger):
+                          checkpoint: str, max_files_per_trigger: int | None = None, **trigger):
     """Keep the stored hourly table current, recomputing only series in each batch.
 
     Ticks of each micro-batch are kept in ``history`` (partitioned by series
@@ -150,4 +153,4 @@ def hourly_refresh_stream(spark: SparkSession, ticks_path: str, store_path: str,
         ticks = prepare_ticks(semi_join_keys(past, touched))
         refresh_hourly(HourlyStore(s, store_path), ticks, base_run + batch_id + 1)
 
-    return start(read_stream(spark, ticks_path, RAW_TICKS), handle, checkpoint, **trigger)
+    return start(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger), handle, checkpoint, **trigger)
