@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.jobs import common
-from tickspark.operators.fill import linear_fill, zero_fill
 from tickspark.operators.resample import (
     grid_hours,
     hour_grid as build_grid,
@@ -20,6 +19,7 @@ from tickspark.operators.resample import (
     hourly_with_gaps as gaps_of,
     series_bounds,
 )
+from tickspark.plans.refresh import resample_hourly
 from tickspark.session import KEYS
 
 # Page bounds of the hourly_page job: the second 1,000-position page.
@@ -59,23 +59,23 @@ def hourly_with_gaps(spark: SparkSession, root: str) -> DataFrame:
 def bitmex_hourly_zero_filled(spark: SparkSession, root: str) -> DataFrame:
     """Bitmex series on their grids, hours without data set to 0."""
     t = common.ticks(spark, root).where(F.col("exchange") == "bitmex")
-    return zero_fill(gaps_of(t))
+    return resample_hourly(t, fill="zero")
 
 
 def binance_hourly_interpolated(spark: SparkSession, root: str) -> DataFrame:
     """Binance series on their grids, gaps filled linearly in blocks of 1,000 positions."""
     t = common.ticks(spark, root).where(F.col("exchange") == "binance")
-    return linear_fill(gaps_of(t), block_hours=1000)
+    return resample_hourly(t, fill="linear", block_hours=1000)
 
 
 def hourly_interpolated_whole(spark: SparkSession, root: str) -> DataFrame:
     """All series, linear fill over each whole series (no blocks)."""
-    return linear_fill(gaps_of(common.ticks(spark, root)), block_hours=None)
+    return resample_hourly(common.ticks(spark, root), fill="linear", block_hours=None)
 
 
 def hourly_interpolated_intended(spark: SparkSession, root: str) -> DataFrame:
     """All series on the full grid (last tick's hour included), linear fill over the whole series."""
-    return linear_fill(gaps_of(common.ticks(spark, root), grid="full"), block_hours=None)
+    return resample_hourly(common.ticks(spark, root), fill="linear", grid="full", block_hours=None)
 
 
 def hourly_page(spark: SparkSession, root: str, first: int = PAGE_FIRST,
@@ -133,7 +133,8 @@ _GAPS = """
 gaps AS (
   SELECT g.exchange, g.symbol, g.order_date, m.askprice, m.bidprice, m.lastprice, g.rkn
   FROM grid g LEFT JOIN means m
-    ON m.exchange = g.exchange AND m.symbol = g.symbol AND m.order_date = g.order_date
+    ON m.exchange IS NOT DISTINCT FROM g.exchange AND m.symbol IS NOT DISTINCT FROM g.symbol
+   AND m.order_date = g.order_date
 )"""
 
 

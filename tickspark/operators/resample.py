@@ -16,7 +16,7 @@ step 1 handles one row per series and hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions import clean_price, floor_hour, hours_between
@@ -96,14 +96,125 @@ def hour_grid(bounds: DataFrame, grid: str = "stepped") -> DataFrame:
     )
 
 
+def _end_hour(first_tick, last_tick, grid: str):
+    """Last hour of a series' grid."""
+    if grid == "stepped":
+        steps = grid_hours(first_tick, last_tick, "stepped") - F.lit(1)
+        return floor_hour(F.timestamp_add("HOUR", steps, first_tick))
+    if grid == "full":
+        return floor_hour(last_tick)
+    raise ValueError(f"grid must be one of {GRIDS}, not {grid!r}")
+
+
+def hourly_series(ticks: DataFrame, grid: str = "stepped", fills=None,
+                  block_hours: int | None = 1000, columns=HOURLY_PRICE_COLUMNS) -> DataFrame:
+    """Hourly grid rows per series with means filled by policy, in one windowed pass.
+
+    ``fills`` maps an output column name to ``(column, policy)``, the policy
+    being ``'none'`` (the hour's mean, NULL when empty), ``'zero'`` (empty
+    means become 0) or ``'linear'`` (interpolation by grid position within
+    blocks of ``block_hours``; ``None`` for the whole series). By default
+    each price column is returned unfilled.
+
+    The plan scans the ticks once: a partial aggregate per series and clock
+    hour, then one window pass per series over the observed hours only:
+
+    1. the series' first and last tick give its grid's first and last hour;
+       observed hours past the last grid hour count nowhere and are dropped;
+    2. each observed hour gets, per column, its nearest non-NULL anchor at
+       or before it and strictly after it;
+    3. each observed hour expands to itself plus the empty hours up to the
+       next observed hour (or the grid's end), and every row's value comes
+       from the two anchors by formula.
+
+    Empty hours thus never take part in a sort or a join, and a series'
+    rows are bounded by its time span, not by its tick count.
+    """
+    fills = {c: (c, "none") for c in columns} if fills is None else dict(fills)
+    stats = hourly_stats(ticks)
+    series = Window.partitionBy(*KEYS)
+    with_bounds = stats.select(
+        *KEYS, "order_date", *columns,
+        F.min("first_tick").over(series).alias("lo"),
+        F.max("last_tick").over(series).alias("hi"),
+    )
+    bounded = with_bounds.select(
+        *KEYS, "order_date", *columns,
+        floor_hour("lo").alias("start_hour"),
+        _end_hour(F.col("lo"), F.col("hi"), grid).alias("end_hour"),
+    ).where(F.col("order_date") <= F.col("end_hour"))
+
+    ordered = Window.partitionBy(*KEYS).orderBy("order_date")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy(*KEYS).orderBy(F.col("order_date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    anchored_cols = sorted({src for src, policy in fills.values() if policy == "linear"})
+    step = F.expr("INTERVAL 1 HOUR")
+    position = hours_between(F.col("order_date"), F.col("start_hour")) + F.lit(1)
+    positioned = bounded.withColumn("obs_rkn", position.cast("bigint"))
+    anchors = []
+    for c in anchored_cols:
+        a = F.when(F.col(c).isNotNull(), F.struct(F.col("obs_rkn").alias("k"), F.col(c).alias("v")))
+        anchors += [F.last(a, ignorenulls=True).over(upto).alias(f"_prev_{c}"),
+                    F.last(a, ignorenulls=True).over(after).alias(f"_next_{c}")]
+    # Windows first, on observed hours only; the expansion to empty hours follows.
+    observed_rows = positioned.select(
+        *KEYS, "order_date", "end_hour", "obs_rkn", *columns, *anchors,
+        F.lead("order_date").over(ordered).alias("next_hour"),
+    )
+
+    def block(k):
+        return F.floor((k - F.lit(1)) / F.lit(block_hours)) if block_hours is not None else F.lit(0)
+
+    # Per observed hour and column: anchor positions, blocks and the rise between anchors.
+    per_anchor = []
+    for c in anchored_cols:
+        prev, nxt = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
+        per_anchor += [
+            prev["k"].alias(f"_pk_{c}"), prev["v"].alias(f"_pv_{c}"), block(prev["k"]).alias(f"_pb_{c}"),
+            nxt["k"].alias(f"_nk_{c}"), block(nxt["k"]).alias(f"_nb_{c}"),
+            (nxt["v"] - prev["v"]).alias(f"_rise_{c}"), (nxt["k"] - prev["k"]).alias(f"_run_{c}"),
+        ]
+    stop = F.least(F.coalesce(F.col("next_hour") - step, F.col("end_hour")), F.col("end_hour"))
+    spans = observed_rows.select(
+        *KEYS, "obs_rkn", *columns, *per_anchor,
+        F.posexplode(F.sequence(F.col("order_date"), stop, step)).alias("offset", "order_date"),
+    ).withColumn("rkn", F.col("obs_rkn") + F.col("offset")).withColumn("_blk", block(F.col("rkn")))
+
+    own = F.col("offset") == 0
+
+    def observed(c):
+        return F.when(own, F.col(c))
+
+    def linear(c):
+        prev_ok = F.col(f"_pk_{c}").isNotNull() & (F.col(f"_pb_{c}") == F.col("_blk"))
+        next_ok = F.col(f"_nk_{c}").isNotNull() & (F.col(f"_nb_{c}") == F.col("_blk"))
+        value = F.col(f"_pv_{c}") + F.col(f"_rise_{c}") * (F.col("rkn") - F.col(f"_pk_{c}")) / F.col(f"_run_{c}")
+        return (F.when(own & F.col(c).isNotNull(), F.col(c))
+                .when(~prev_ok, F.lit(None).cast("double"))
+                .when(~next_ok, F.col(f"_pv_{c}"))
+                .otherwise(value))
+
+    def filled(src, policy):
+        if policy == "none":
+            return observed(src)
+        if policy == "zero":
+            return F.coalesce(observed(src), F.lit(0.0))
+        if policy == "linear":
+            return linear(src)
+        raise ValueError(f"unknown fill policy {policy!r}")
+
+    return spans.select(
+        *KEYS, "order_date",
+        *[filled(src, policy).alias(name) for name, (src, policy) in fills.items()],
+        F.col("rkn").cast("bigint").alias("rkn"),
+    )
+
+
 def hourly_with_gaps(ticks: DataFrame, grid: str = "stepped") -> DataFrame:
     """Hourly means laid on each series' grid; empty hours keep NULL means.
 
     Ticks whose hour is not on the grid count nowhere.
     """
-    stats = hourly_stats(ticks)
-    bounds = series_bounds(stats)
-    means = stats.select(*KEYS, "order_date", *HOURLY_PRICE_COLUMNS)
-    return hour_grid(bounds, grid).join(means, [*KEYS, "order_date"], "left").select(
-        *KEYS, "order_date", *HOURLY_PRICE_COLUMNS, "rkn"
-    )
+    return hourly_series(ticks, grid).select(*KEYS, "order_date", *HOURLY_PRICE_COLUMNS, "rkn")

@@ -17,12 +17,12 @@ idempotent for a given ``run_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.operators.fill import linear_fill_column
+from tickspark.operators.fill import FILLS
 from tickspark.operators.joins import semi_join_keys
-from tickspark.operators.resample import hourly_with_gaps
+from tickspark.operators.resample import hourly_series
 from tickspark.operators.stored import STORED_COLUMNS, keep_last
 from tickspark.schemas import HOURLY_PRICE_COLUMNS, STORED_HOURLY
 from tickspark.session import KEYS, shared_dir
@@ -36,9 +36,10 @@ DEFAULT_BLOCK_HOURS = 1000
 def resample_hourly(ticks: DataFrame, *, fill: str = "linear", grid: str = "stepped",
                     block_hours: int | None = DEFAULT_BLOCK_HOURS) -> DataFrame:
     """Hourly series from prepared ticks: grid, means and one fill policy."""
-    from tickspark.operators.fill import fill_hourly
-
-    return fill_hourly(hourly_with_gaps(ticks, grid), fill, block_hours)
+    if fill not in FILLS:
+        raise ValueError(f"fill must be one of {FILLS}, not {fill!r}")
+    fills = {c: (c, fill) for c in HOURLY_PRICE_COLUMNS}
+    return hourly_series(ticks, grid, fills, block_hours)
 
 
 def new_hourly_rows(ticks: DataFrame, run_id=None, fills=None,
@@ -46,32 +47,30 @@ def new_hourly_rows(ticks: DataFrame, run_id=None, fills=None,
                     default_fill: str = "linear", keep_observed: bool = False) -> DataFrame:
     """Refreshed hourly rows for every series in ``ticks``, filled per exchange.
 
-    One plan serves all exchanges: the linear fill and the zero fill are both
-    expressed and each row takes the one of its exchange's policy.
-    ``keep_observed`` also returns the unfilled means as ``observed_<column>``.
+    One plan serves all exchanges: every fill variant is expressed and each
+    row takes the one of its exchange's policy. ``keep_observed`` also
+    returns the unfilled means as ``observed_<column>``.
     """
-    fills = dict(EXCHANGE_FILLS if fills is None else fills)
-    gaps = hourly_with_gaps(ticks)
-    parts = [*KEYS]
-    if block_hours is not None:
-        parts.append(F.floor((F.col("rkn") - 1) / F.lit(block_hours)))
-    base = Window.partitionBy(*parts)
-    asc = base.orderBy(F.col("rkn").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    desc = base.orderBy(F.col("rkn").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    policies = dict(EXCHANGE_FILLS if fills is None else fills)
+    variants = {}
+    for c in HOURLY_PRICE_COLUMNS:
+        for policy in FILLS:
+            variants[f"_{policy}_{c}"] = (c, policy)
+    rows = hourly_series(ticks, "stepped", variants, block_hours)
 
     def by_policy(c):
-        zero = [e for e, f in fills.items() if f == "zero"]
-        none = [e for e, f in fills.items() if f == "none"]
-        linear = [e for e, f in fills.items() if f == "linear"]
-        expr = F.when(F.col("exchange").isin(zero), F.coalesce(F.col(c), F.lit(0.0)))
-        expr = expr.when(F.col("exchange").isin(none), F.col(c))
-        expr = expr.when(F.col("exchange").isin(linear), linear_fill_column(c, asc, desc))
-        fallback = {"zero": F.coalesce(F.col(c), F.lit(0.0)), "none": F.col(c),
-                    "linear": linear_fill_column(c, asc, desc)}[default_fill]
-        return expr.otherwise(fallback)
-
-    observed = [F.col(c).alias(f"observed_{c}") for c in HOURLY_PRICE_COLUMNS] if keep_observed else []
-    out = gaps.select(*KEYS, "order_date", *[by_policy(c).alias(c) for c in HOURLY_PRICE_COLUMNS], "rkn",
+        expr = None
+        for policy in FILLS:
+            exchanges = [e for e, f in policies.items() if f == policy]
+            if not exchanges:
+                continue
+            cond = F.col("exchange").isin(exchanges)
+            expr = F.when(cond, F.col(f"_{policy}_{c}")) if expr is None else expr.when(cond, F.col(f"_{policy}_{c}"))
+        fallback = F.col(f"_{default_fill}_{c}")
+        return fallback if expr is None else expr.otherwise(fallback)
+
+    observed = [F.col(f"_none_{c}").alias(f"observed_{c}") for c in HOURLY_PRICE_COLUMNS] if keep_observed else []
+    out = rows.select(*KEYS, "order_date", *[by_policy(c).alias(c) for c in HOURLY_PRICE_COLUMNS], "rkn",
                       *observed)
     if run_id is not None:
         out = out.withColumn("run_id", F.lit(run_id).cast("bigint"))
