@@ -118,14 +118,15 @@ class HourlyStore:
         rows.select(*STORED_COLUMNS).write.mode("overwrite").parquet(staging)
         return read_hourly_prices(self.spark, staging)
 
-    def replace_series(self, rows: DataFrame) -> None:
+    def replace_series(self, rows: DataFrame, reads_table: bool = True) -> None:
         """Overwrite the partitions of the series present in ``rows``, nothing else.
 
-        ``rows`` is staged first, since it is usually derived from the
-        partitions it replaces. Rows are clustered by series before writing so
-        that each partition folder gets one file per refresh.
+        ``rows`` derived from this table (``reads_table``) are staged first,
+        since a job may not read the partitions it overwrites. Rows are
+        clustered by series before writing so that each partition folder gets
+        one file per refresh.
         """
-        staged = self.stage(rows)
+        staged = self.stage(rows) if reads_table else rows
         (staged.repartition(*KEYS).sortWithinPartitions(*KEYS, "order_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*KEYS).parquet(self.path))
@@ -133,7 +134,7 @@ class HourlyStore:
     def compact(self, source: DataFrame | None = None) -> None:
         """Rewrite the table (or import ``source``) with one row per hour."""
         rows = self.read() if source is None else source
-        self.replace_series(keep_last(rows))
+        self.replace_series(keep_last(rows), reads_table=source is None)
 
 
 def refresh_hourly(store: HourlyStore, ticks: DataFrame, run_id: int,
