@@ -15,6 +15,7 @@ from tickspark.sources.tables import (
 
 
 def raw_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """The raw tick table ``<root>/raw_ticks.parquet``."""
     prepare_session(spark)
     return read_raw_ticks(spark, table_path(root, "raw_ticks"))
 

@@ -8,7 +8,6 @@ continuously (``available_now=False``) the same code keeps the tables current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickspark.jobs import common
 from tickspark.jobs import hourly as hourly_jobs

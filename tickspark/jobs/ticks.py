@@ -11,6 +11,7 @@ from tickspark.jobs import common
 from tickspark.operators import analytics, quality
 from tickspark.operators.joins import semi_join_keys, series_frame
 from tickspark.operators.resample import hourly_means
+from tickspark.schemas import VALIDATED_TICKS
 from tickspark.session import KEYS, shared_dir
 
 # Time range every tick of the collector falls in; earlier or later times are
@@ -81,8 +82,9 @@ def tick_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     base = shared_dir(spark, "tick-validation")
     clean_path, quarantine_path = f"{base}/clean", f"{base}/quarantine"
     write_validated(checked, clean_path, quarantine_path)
-    reader = spark.read.schema(checked.schema)
-    return reader.parquet(clean_path).unionByName(reader.parquet(quarantine_path))
+    reader = spark.read.schema(VALIDATED_TICKS)
+    columns = VALIDATED_TICKS.fieldNames()
+    return reader.parquet(clean_path).select(*columns).unionByName(reader.parquet(quarantine_path).select(*columns))
 
 
 def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str,
@@ -222,3 +224,19 @@ FROM pairs p
 JOIN m x ON x.exchange = 'binance' AND x.symbol = p.binance_symbol
 JOIN m y ON y.exchange = 'bitmex' AND y.symbol = p.bitmex_symbol AND y.order_date = x.order_date
 WHERE x.last IS NOT NULL AND y.last IS NOT NULL"""
+
+
+def tick_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Import raw ticks into the partitioned tick table and read them back.
+
+    Every tick, copies included, must come back unchanged through the
+    ``exchange``/``symbol`` partition folders.
+    """
+    from tickspark.plans.ingest import import_raw_ticks
+
+    table = shared_dir(spark, "tick-table")
+    import_raw_ticks(common.raw_ticks(spark, root), table)
+    return common.read_raw_ticks(spark, table)
+
+
+TICK_TABLE_ROUNDTRIP_SQL = "SELECT * FROM raw_ticks"

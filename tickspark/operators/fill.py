@@ -1,4 +1,9 @@
-"""Gap filling of hourly series: zeros, or linear interpolation by grid position.
+"""Gap filling of hourly rows already laid on a grid: zeros, or linear interpolation.
+
+These operators work on any table with ``rkn`` positions (a stored hourly
+table, say). Resampling ticks fills during its own window pass instead (see
+:func:`tickspark.operators.resample.hourly_series`), which never sorts the
+empty hours.
 
 Linear fill of a column, per series and optional block of positions: an
 observed value stays; a row with no earlier observation stays NULL; a row with
@@ -75,14 +80,3 @@ def linear_fill(
     return hourly.select(
         *[linear_fill_column(c, asc, desc).alias(c) if c in columns else F.col(c) for c in hourly.columns]
     )
-
-
-def fill_hourly(hourly: DataFrame, fill: str, block_hours: int | None = 1000) -> DataFrame:
-    """Apply one fill policy: ``'none'``, ``'zero'`` or ``'linear'``."""
-    if fill == "none":
-        return hourly
-    if fill == "zero":
-        return zero_fill(hourly)
-    if fill == "linear":
-        return linear_fill(hourly, block_hours=block_hours)
-    raise ValueError(f"fill must be one of {FILLS}, not {fill!r}")
