@@ -1,10 +1,16 @@
-"""Key-list joins with a size-checked broadcast.
+"""Key-list joins with a size-checked broadcast and partition pruning.
 
 A key list (series keys, a watchlist) is usually small, but nothing bounds a
 list a caller passes in. The list is de-duplicated first, so a key listed many
 times never multiplies rows, then counted; only a list within
 ``max_broadcast_rows`` is broadcast. A larger one is left to a shuffled join,
 which adaptive execution may still turn into a broadcast at run time.
+
+A list of at most ``max_pruning_keys`` keys also becomes ``isin`` filters on
+the key columns. On a table partitioned by those columns they prune whole
+partition folders before the scan (a semi join alone does not, since the
+list has no filter for dynamic pruning to use); on other tables they are
+pushed to Parquet as value filters. The semi join keeps the result exact.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ from pyspark.sql import functions as F
 from tickspark.session import KEYS
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_PRUNING_KEYS = 1_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -32,9 +39,17 @@ def distinct_keys(keys: DataFrame, columns=KEYS) -> DataFrame:
 
 
 def semi_join_keys(rows: DataFrame, keys: DataFrame, columns=KEYS,
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                   max_pruning_keys: int = MAX_PRUNING_KEYS) -> DataFrame:
     """Rows whose key is in the key list, each row once however often it is listed."""
-    wanted = bounded_broadcast(distinct_keys(keys, columns), max_broadcast_rows)
+    wanted = distinct_keys(keys, columns)
+    n = wanted.limit(max_broadcast_rows + 1).count()
+    if n <= max_pruning_keys:
+        listed = wanted.collect()
+        for i, c in enumerate(columns):
+            rows = rows.where(F.col(c).isin(sorted({r[i] for r in listed})))
+    if n <= max_broadcast_rows:
+        wanted = F.broadcast(wanted)
     return rows.join(wanted, list(columns), "left_semi")
 
 
