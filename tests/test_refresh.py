@@ -79,3 +79,20 @@ def test_hour_timestamps_are_naive_utc(spark, workdir):
     _store, got = run(spark, workdir, [])
     assert all(isinstance(k[1], int) for k in got)
     assert dt.datetime(2021, 12, 14, 10) == at("10:00")
+
+
+def test_listed_series_only(spark, workdir):
+    """A refresh restricted to a key list leaves other series' partitions alone."""
+    store = HourlyStore(spark, os.path.join(workdir, "store"))
+    store.compact(source=stored_rows(spark))
+    ticks = [("binance", "S", at(h), p, p, p) for h, p in BASE] + [("bitmex", "OTHER", at("09:10"), 1.0, 1.0, 1.0)]
+    other = os.path.join(store.path, "exchange=bitmex", "symbol=OTHER")
+    before = sorted((f, os.path.getmtime(os.path.join(other, f))) for f in os.listdir(other))
+    listed = spark.createDataFrame([("binance", "S"), ("binance", "S"), ("binance", "NONE")],
+                                   "exchange string, symbol string")
+    refresh_hourly(store, prepare_ticks(ticks_frame(spark, ticks)), 4, only_series=listed)
+    after = sorted((f, os.path.getmtime(os.path.join(other, f))) for f in os.listdir(other))
+    assert before == after
+    got = {(r.symbol, r.order_date.hour): (r.lastprice, r.run_id) for r in store.read().collect()}
+    assert got[("OTHER", 9)] == (6.0, 3)
+    assert got[("S", 11)] == (104.0, 4)
