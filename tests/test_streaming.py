@@ -125,13 +125,15 @@ def test_latest_tick_stream_restart(spark, workdir, tables):
     assert got == {(r.exchange, r.symbol): (r.m.datetime, r.m.loaded_at) for r in want}
 
 
-def test_hourly_refresh_stream_restart(spark, workdir, tables):
+@pytest.mark.parametrize("keep_history", [True, False])
+def test_hourly_refresh_stream_restart(spark, workdir, tables, keep_history):
     src = os.path.join(workdir, "ticks")
     paths = split(os.path.join(tables, "raw_ticks.parquet"), src, 4)
     stored = read_hourly_prices(spark, os.path.join(tables, "hourly_prices.parquet"))
     store = HourlyStore(spark, os.path.join(workdir, "store"))
     store.compact(source=stored)
-    hist, ckpt = os.path.join(workdir, "history"), os.path.join(workdir, "ckpt")
+    hist = os.path.join(workdir, "history") if keep_history else None
+    ckpt = os.path.join(workdir, "ckpt")
     two_waves(lambda: streams.hourly_refresh_stream(spark, src, store.path, hist, ckpt, max_files_per_trigger=1),
               paths, ckpt)
     got = store.read()

@@ -18,7 +18,7 @@ from tickspark.jobs import polls as poll_jobs
 from tickspark.operators.audit import gap_report, stored_vs_new
 from tickspark.operators.resample import prepare_ticks
 from tickspark.operators.stored import keep_last
-from tickspark.plans.ingest import import_raw_ticks, ingest_polls
+from tickspark.plans.ingest import ingest_polls
 from tickspark.plans.refresh import HourlyStore, new_hourly_rows, next_run_id, refresh_hourly
 from tickspark.session import KEYS, shared_dir
 from tickspark.sources.tables import read_raw_ticks
@@ -61,12 +61,17 @@ def incremental_hourly_refresh(spark: SparkSession, root: str,
 
 
 def landed_to_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest landed polls into the tick table, then refresh over old and new ticks."""
-    table = shared_dir(spark, "tick-table")
-    import_raw_ticks(common.raw_ticks(spark, root), table)
-    ingest_polls(spark, common.landed_polls(spark, root), table)
+    """Ingest landed polls, then refresh the stored table over old and new ticks.
+
+    The polls' ticks are appended to a partitioned tick table in the shared
+    folder; the tick history the refresh reads is the existing raw tick table
+    plus that appended table, so no tick is copied to make room for new ones.
+    """
+    appended = shared_dir(spark, "tick-table")
+    ingest_polls(spark, common.landed_polls(spark, root), appended)
+    ticks = common.raw_ticks(spark, root).unionByName(read_raw_ticks(spark, appended))
     store, run = _imported_store(spark, root)
-    refresh_hourly(store, prepare_ticks(read_raw_ticks(spark, table)), run)
+    refresh_hourly(store, prepare_ticks(ticks), run)
     return store.read()
 
 

@@ -19,6 +19,7 @@ from tickspark.plans.ingest import ingest_polls, path_exists
 from tickspark.plans.refresh import HourlyStore, next_run_id, refresh_hourly
 from tickspark.schemas import HOURLY_PRICE_COLUMNS, LANDED_POLLS, PRICE_COLUMNS, RAW_TICKS
 from tickspark.session import KEYS, prepare_session, shared_dir
+from tickspark.sources.tables import read_raw_ticks
 from tickspark.streaming.sources import read_stream, start
 
 HOURLY_MEANS_COLUMNS = [*KEYS, "order_date", *HOURLY_PRICE_COLUMNS, "n_ticks"]
@@ -130,14 +131,20 @@ def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkp
     return start(means, handle, checkpoint, output_mode="update", **trigger)
 
 
-def hourly_refresh_stream(spark: SparkSession, ticks_path: str, store_path: str, history: str,
+def hourly_refresh_stream(spark: SparkSession, ticks_path: str, store_path: str, history: str | None,
                           checkpoint: str, max_files_per_trigger: int | None = None, **trigger):
     """Keep the stored hourly table current, recomputing only series in each batch.
 
-    Ticks of each micro-batch are kept in ``history`` (partitioned by series
-    and batch, overwritten per batch so a replay adds nothing); the series a
-    batch touches are recomputed from all their ticks so far and merged into
-    the store with a run id above all earlier ones.
+    The series a micro-batch touches are recomputed from all their ticks and
+    merged into the store with a run id above all earlier ones (derived from
+    the batch id, so a replayed batch writes the same rows again).
+
+    With ``history``, each batch's ticks are kept there (partitioned by
+    series and batch, overwritten per batch so a replay adds nothing) and
+    "all their ticks" means the ticks processed so far. Without it, the tick
+    source itself is read for the touched series, pruned to their partitions
+    when the source is partitioned by series: no second copy of the ticks,
+    and a series may already see ticks of files the stream has not reached.
     """
     prepare_session(spark)
     store = HourlyStore(spark, store_path)
@@ -145,11 +152,14 @@ def hourly_refresh_stream(spark: SparkSession, ticks_path: str, store_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*KEYS, "batch_id").parquet(history))
         touched = batch.select(*KEYS).distinct()
-        past = s.read.schema(RAW_TICKS).parquet(history).select(*RAW_TICKS.fieldNames())
+        if history is not None:
+            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*KEYS, "batch_id").parquet(history))
+            past = s.read.schema(RAW_TICKS).parquet(history).select(*RAW_TICKS.fieldNames())
+        else:
+            past = read_raw_ticks(s, ticks_path)
         ticks = prepare_ticks(semi_join_keys(past, touched))
         refresh_hourly(HourlyStore(s, store_path), ticks, base_run + batch_id + 1)
 
