@@ -35,6 +35,9 @@ def test_refresh_rows_plan(spark, data_dir):
     raw = read_raw_ticks(spark, os.path.join(data_dir, "sf0.01", "raw_ticks.parquet"))
     p = plan(new_hourly_rows(prepare_ticks(raw), 7))
     assert not any(n in p for n in PYTHON_NODES)
+    # Every window is partitioned by series: nothing is gathered into one partition.
+    assert "SinglePartition" not in p
+    assert p.count("Exchange hashpartitioning") == 2
     assert p.count("FileScan parquet") == 1
     assert "BroadcastExchange" not in p and "SortMergeJoin" not in p
 

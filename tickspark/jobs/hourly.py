@@ -94,7 +94,7 @@ def series_span_check(spark: SparkSession, root: str, max_hours: int = 4000) ->
     )
 
 
-# DuckDB reference SQL. Shared pieces are composed into one constant per job.
+# The same results as DuckDB SQL, an independent check. Shared pieces are composed into one constant per job.
 _TICKS = """
 ticks AS (
   SELECT exchange, symbol, datetime,

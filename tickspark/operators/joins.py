@@ -6,8 +6,8 @@ times never multiplies rows, then counted; only a list within
 ``max_broadcast_rows`` is broadcast. A larger one is left to a shuffled join,
 which adaptive execution may still turn into a broadcast at run time.
 
-A list of at most ``max_pruning_keys`` keys also becomes ``isin`` filters on
-the key columns. On a table partitioned by those columns they prune whole
+Each key column with at most ``max_pruning_keys`` distinct values in the list
+also gets an ``isin`` filter. On a table partitioned by those columns they prune whole
 partition folders before the scan (a semi join alone does not, since the
 list has no filter for dynamic pruning to use); on other tables they are
 pushed to Parquet as value filters. The semi join keeps the result exact.
@@ -44,15 +44,33 @@ def semi_join_keys(rows: DataFrame, keys: DataFrame, columns=KEYS,
     """Rows whose key is in the key list, each row once however often it is listed."""
     wanted = distinct_keys(keys, columns)
     n = wanted.limit(max_broadcast_rows + 1).count()
-    if n <= max_pruning_keys:
-        listed = wanted.collect()
-        for i, c in enumerate(columns):
-            rows = rows.where(F.col(c).isin(sorted({r[i] for r in listed})))
+    if n == 0:
+        return rows.where(F.lit(False))
+    for c, values in _pruning_values(wanted, columns, n, max_broadcast_rows, max_pruning_keys).items():
+        rows = rows.where(F.col(c).isin(values))
     if n <= max_broadcast_rows:
         wanted = F.broadcast(wanted)
     return rows.join(wanted, list(columns), "left_semi")
 
 
+def _pruning_values(wanted: DataFrame, columns, n: int, max_broadcast_rows: int,
+                    max_pruning_keys: int) -> dict:
+    """Per key column, its distinct values in the list when there are few enough.
+
+    One job either way: a short list is collected whole; a longer one (still
+    within the broadcast bound) yields capped, sorted value sets per column.
+    """
+    if n <= max_pruning_keys:
+        listed = wanted.collect()
+        return {c: sorted({r[i] for r in listed}) for i, c in enumerate(columns)}
+    if n > max_broadcast_rows:
+        return {}
+    sets = wanted.agg(*[
+        F.slice(F.array_sort(F.collect_set(c)), 1, max_pruning_keys + 1).alias(c) for c in columns
+    ]).first()
+    return {c: list(sets[c]) for c in columns if len(sets[c]) <= max_pruning_keys}
+
+
 def series_frame(spark, series) -> DataFrame:
     """A DataFrame of ``(exchange, symbol)`` from a list of pairs or a DataFrame."""
     if isinstance(series, DataFrame):

@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder is not visible to executors on other hosts.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:

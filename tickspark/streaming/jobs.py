@@ -63,24 +63,24 @@ def validation_stream(spark: SparkSession, ticks_path: str, clean_table: str, qu
     return start(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger), handle, checkpoint, **trigger)
 
 
-def _upsert_series(spark: SparkSession, table: str, updates: DataFrame, key_columns,
-                   columns) -> None:
-    """Replace rows of ``updates``' keys in a table partitioned by series.
+def _upsert(spark: SparkSession, table: str, updates: DataFrame, key_columns, columns,
+            partition_columns=KEYS) -> None:
+    """Replace rows of ``updates``' keys in a table partitioned by ``partition_columns``.
 
-    Only the partitions of series present in ``updates`` are read and
-    rewritten (dynamic partition overwrite); rows of other keys in those
-    series are kept.
+    Only the partitions present in ``updates`` are read and rewritten
+    (dynamic partition overwrite); rows of other keys in them are kept.
     """
-    staged = store_stage(spark, updates.select(*columns))
+    parts = list(partition_columns)
+    staged = store_stage(spark, updates.select(*columns, *[c for c in parts if c not in columns]))
     if path_exists(spark, table):
-        current = spark.read.schema(staged.schema).parquet(table).select(*columns)
-        current = semi_join_keys(current, staged.select(*KEYS).distinct())
+        current = spark.read.schema(staged.schema).parquet(table).select(*staged.columns)
+        current = semi_join_keys(current, staged.select(*parts).distinct(), parts)
         kept = current.join(staged.select(*key_columns), list(key_columns), "left_anti")
         merged = store_stage(spark, kept.unionByName(staged))
     else:
         merged = staged
-    (merged.repartition(*KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*KEYS).parquet(table))
+    (merged.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(table))
 
 
 def store_stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpo
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert_series(batch.sparkSession, table, batch, KEYS, LATEST_COLUMNS)
+        _upsert(batch.sparkSession, table, batch, KEYS, LATEST_COLUMNS)
 
     return start(latest, handle, checkpoint, output_mode="update", **trigger)
 
@@ -117,6 +117,8 @@ def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkp
 
     A streaming aggregate in update mode emits the hours each batch changed
     with their exact new means; they replace the stored rows of those hours.
+    The table is partitioned by series and UTC day, so a batch rewrites only
+    the days it touched, not a series' whole history.
     """
     prepare_session(spark)
     ticks = prepare_ticks(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger))
@@ -126,7 +128,9 @@ def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkp
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert_series(batch.sparkSession, table, batch, [*KEYS, "order_date"], HOURLY_MEANS_COLUMNS)
+        dated = batch.withColumn("day", F.col("order_date").cast("date"))
+        _upsert(batch.sparkSession, table, dated, [*KEYS, "order_date"], HOURLY_MEANS_COLUMNS,
+                partition_columns=[*KEYS, "day"])
 
     return start(means, handle, checkpoint, output_mode="update", **trigger)
 
