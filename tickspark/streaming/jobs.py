@@ -79,7 +79,8 @@ def _upsert(spark: SparkSession, table: str, updates: DataFrame, key_columns, co
         merged = store_stage(spark, kept.unionByName(staged))
     else:
         merged = staged
-    (merged.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(*parts).sortWithinPartitions(*parts, *key_columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(table))
 
 
@@ -93,7 +94,11 @@ def store_stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
 def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, **trigger):
     """Keep the latest tick of every series: greatest datetime, then loaded_at,
-    lastPrice, askPrice, bidPrice (NULL and NaN lowest)."""
+    lastPrice, askPrice, bidPrice (NULL and NaN lowest).
+
+    The table holds one row per series, partitioned by exchange only: a batch
+    rewrites the exchanges it touched, never one folder per series.
+    """
     prepare_session(spark)
     ticks = read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger).where(F.col("datetime").isNotNull())
     ranked = ticks.select(
@@ -106,7 +111,7 @@ def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpo
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch.sparkSession, table, batch, KEYS, LATEST_COLUMNS)
+        _upsert(batch.sparkSession, table, batch, KEYS, LATEST_COLUMNS, partition_columns=["exchange"])
 
     return start(latest, handle, checkpoint, output_mode="update", **trigger)
 
@@ -117,8 +122,10 @@ def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkp
 
     A streaming aggregate in update mode emits the hours each batch changed
     with their exact new means; they replace the stored rows of those hours.
-    The table is partitioned by series and UTC day, so a batch rewrites only
-    the days it touched, not a series' whole history.
+    The table is partitioned by UTC day, with rows sorted by series inside
+    each day: a batch rewrites only the days it touched (usually the current
+    one, plus the days of late ticks), and a series' rows stay together for
+    row-group skipping.
     """
     prepare_session(spark)
     ticks = prepare_ticks(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger))
@@ -130,7 +137,7 @@ def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("day", F.col("order_date").cast("date"))
         _upsert(batch.sparkSession, table, dated, [*KEYS, "order_date"], HOURLY_MEANS_COLUMNS,
-                partition_columns=[*KEYS, "day"])
+                partition_columns=["day"])
 
     return start(means, handle, checkpoint, output_mode="update", **trigger)
 
