@@ -79,7 +79,10 @@ def _upsert(spark: SparkSession, table: str, updates: DataFrame, key_columns, co
         merged = store_stage(spark, kept.unionByName(staged))
     else:
         merged = staged
-    (merged.repartition(*parts).sortWithinPartitions(*parts, *key_columns)
+    # Range partitioning by folder and key splits a large folder (a day of
+    # every series) over several write tasks and keeps small folders together.
+    ordering = list(dict.fromkeys([*parts, *key_columns]))
+    (merged.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(table))
 
