@@ -90,9 +90,11 @@ def tick_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def write_validated(checked: DataFrame, clean_path: str, quarantine_path: str,
                     mode: str = "append") -> None:
     """Write valid rows to the clean table and the others to quarantine, by series."""
+    from tickspark.plans.ingest import spread_by_series
+
     valid = F.col("reason").isNull()
-    checked.where(valid).write.mode(mode).partitionBy(*KEYS).parquet(clean_path)
-    checked.where(~valid).write.mode(mode).partitionBy(*KEYS).parquet(quarantine_path)
+    spread_by_series(checked.where(valid)).write.mode(mode).partitionBy(*KEYS).parquet(clean_path)
+    spread_by_series(checked.where(~valid)).write.mode(mode).partitionBy(*KEYS).parquet(quarantine_path)
 
 
 def stale_series(spark: SparkSession, root: str, as_of=STALE_AS_OF,
