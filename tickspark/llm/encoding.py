@@ -1,6 +1,6 @@
 """Byte-level BPE encoding that encodes each distinct word of the corpus once.
 
-Documents are dealt to blocks. A block lists its distinct words with their
+Documents are dealt to blocks, compressed. A block lists its distinct words with their
 positions; the lists, not the single occurrences, are dealt again by a hash of
 the word. There each distinct word of the whole corpus is encoded once, and its
 ids go back to every block that asked, in the order of the block's list. The
@@ -15,17 +15,20 @@ from __future__ import annotations
 
 import base64
 import struct
+from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 import tiktoken
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.words import BYTE_LEVEL_PATTERN, spaced_words
 
-#: Text bytes in one block, and bytes of block word lists in one group of words.
-BLOCK_BYTES = 8_000_000
+#: Text bytes in one block of documents, and text bytes for each group of words.
+BLOCK_BYTES, GROUP_BYTES = 16_000_000, 64_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,9 +37,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _block_words(texts: list[str]) -> tuple[list[list[str]], list[str]]:
-    cut = [spaced_words(t) for t in texts]
-    return cut, sorted(set().union(*cut))
+def _block_words(block: pa.Table) -> tuple[list[int | None], list[list[str]], list[str]]:
+    """Ids of a block's documents, their words in order, and the distinct words, sorted."""
+    ids = [i for part in block.column("doc_ids").to_pylist() for i in part]
+    cut = [spaced_words(t.decode()) for part in block.column("texts") for t in _unpacked(part.as_py())]
+    return ids, cut, sorted(set().union(*cut))
 
 
 def _group_of(word: bytes, groups: int) -> int:
@@ -44,11 +49,12 @@ def _group_of(word: bytes, groups: int) -> int:
 
 
 def _packed(parts: list[bytes]) -> bytes:
-    """Byte strings with their lengths in front."""
-    return struct.pack(f"<I{len(parts)}I", len(parts), *map(len, parts)) + b"".join(parts)
+    """Byte strings with their lengths in front, compressed."""
+    return zstandard.compress(struct.pack(f"<I{len(parts)}I", len(parts), *map(len, parts)) + b"".join(parts))
 
 
 def _unpacked(data: bytes) -> list[bytes]:
+    data = zstandard.decompress(data)
     (n,) = struct.unpack_from("<I", data)
     at, parts = 4 * (n + 1), []
     for length in struct.unpack_from(f"<{n}I", data, 4):
@@ -67,11 +73,25 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTERN)
     text = F.coalesce("text", F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    groups = 1 + size // (4 * BLOCK_BYTES)
-    rows = docs.select(F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long"), text.alias("text"))
+    groups = 1 + size // GROUP_BYTES
+    rows = docs.select(F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long"), text.cast("binary").alias("text"))
+
+    def dealt_to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = defaultdict(lambda: ([], []))
+            for block, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                members[block][0].append(doc_id)
+                members[block][1].append(text)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(members, pa.int64()), pa.array([i for i, _ in members.values()], pa.list_(pa.int64())),
+                    pa.array([_packed(t) for _, t in members.values()], pa.binary()),
+                ],
+                ["block", "doc_ids", "texts"],
+            )
 
     def listed(block: pa.Table) -> pa.Table:
-        _, words = _block_words(block.column("text").to_pylist())
+        _, _, words = _block_words(block)
         dealt: list[list[bytes]] = [[] for _ in range(groups)]
         for word in words:
             coded = word.encode()
@@ -94,15 +114,15 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTERN)
         return pa.table({"block": group.column("block"), "group": group.column("group"), "ids": pa.array(answers, pa.binary())})
 
     def assembled(block: pa.Table, answers: pa.Table) -> pa.Table:
-        cut, words = _block_words(block.column("text").to_pylist())
+        doc_ids, cut, words = _block_words(block)
         waiting = {g.as_py(): iter(_unpacked(i.as_py())) for g, i in zip(answers.column("group"), answers.column("ids"), strict=True)}
         ids_of = {word: next(waiting[_group_of(word.encode(), groups)]) for word in words}
         token_bytes = {i: t for t, i in read_ranks(ranks_path).items()}
         ids = [b"".join([ids_of[w] for w in doc]) for doc in cut]
         decoded = [b"".join([token_bytes[i] for i in struct.unpack(f"<{len(d) // 4}I", d)]) for d in ids]
-        return pa.table({"doc_id": block.column("doc_id"), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.binary())})
+        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.binary())})
 
-    by_block = rows.groupBy("block")
+    by_block = rows.mapInArrow(dealt_to_blocks, "block long, doc_ids array<long>, texts binary").groupBy("block")
     asked = by_block.applyInArrow(listed, "block long, group long, words binary")
     answered = asked.groupBy("group").applyInArrow(encoded, "block long, group long, ids binary")
     return by_block.cogroup(answered.groupBy("block")).applyInArrow(assembled, "doc_id long, ids binary, decoded binary")
