@@ -134,7 +134,8 @@ def drop_repeated_lines(
             ["text", "n_lines", "n_dropped"],
         )
 
-    joined = docs.join(scratch.cut(lost, "lost"), docs["doc_id"].cast("long") == F.col("_id"), "left")
+    # The list of lost lines grows with the corpus, so it is never broadcast.
+    joined = docs.join(scratch.cut(lost, "lost").hint("merge"), docs["doc_id"].cast("long") == F.col("_id"), "left")
     new = joined.withColumn("_new", rewritten(F.coalesce(docs["text"], F.lit("")).cast("binary"), F.col("_lost")))
     return new.withColumns(
         {"text": F.col("_new.text"), "n_lines": F.col("_new.n_lines"), "n_dropped": F.col("_new.n_dropped")}

@@ -182,14 +182,16 @@ def train(labelled: DataFrame, settings: Settings = Settings()) -> np.ndarray:
         if rows:
             rows.sort(key=lambda r: r[0])
             weights = fit_ftrl([r[2] for r in rows], [r[1] for r in rows], s)
-            yield pa.RecordBatch.from_pydict({"weights": [weights.astype("<f4").tobytes()], "rows": [len(rows)]})
-
-    learnt = rows.repartition(s.learners, "draw").mapInArrow(learn, "weights binary, rows long").collect()
-    if not learnt:
-        return np.zeros(2**s.bits + 1)
-    return np.average(
-        [np.frombuffer(r.weights, "<f4") for r in learnt], axis=0, weights=[r.rows for r in learnt]
-    ).astype(np.float64)
+            at = np.flatnonzero(weights)
+            yield pa.RecordBatch.from_pydict(
+                {"at": [at.astype("<i4").tobytes()], "weights": [weights[at].astype("<f4").tobytes()], "rows": [len(rows)]}
+            )
+
+    learnt = rows.repartition(s.learners, "draw").mapInArrow(learn, "at binary, weights binary, rows long").collect()
+    weights = np.zeros(2**s.bits + 1)
+    for r in learnt:  # few weights of a learner are not zero
+        weights[np.frombuffer(r["at"], "<i4")] += np.frombuffer(r["weights"], "<f4") * (r["rows"] / sum(x["rows"] for x in learnt))
+    return weights
 
 
 def score(docs: DataFrame, weights: np.ndarray, settings: Settings = Settings()) -> DataFrame:
