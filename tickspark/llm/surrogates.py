@@ -47,13 +47,15 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _PATTERNS = [
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,})(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}])(?=[\w-]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,})(?![\p{L}\p{N}])",
     r"(?<![\d.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
     r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     _ANY_TITLE + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 ]
 ENTITY = "|".join(_PATTERNS)
+#: All but names hold one of these; most texts have none, which is quick to see.
+_NEEDED = "[0-9@]"
 #: The places between two characters.
 _BETWEEN = r"(?<=.)(?=.)"
 #: Candidates tried for one value before the operator gives up.
@@ -176,7 +178,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
     docs = docs.withColumn("n_replaced", F.lit(0).cast("long"))
-    has = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    text = F.col("text")
+    has = F.coalesce((text.rlike(_NEEDED) & text.rlike(ENTITY)) | text.rlike(_PATTERNS[-1]), F.lit(False))
     texts = docs.where(has).select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
     matches = texts.select("_id", "_hash", F.explode(F.regexp_extract_all("text", F.lit(ENTITY), 0)).alias("match"))
     matches = scratch.cut(matches.distinct(), "matches")
