@@ -6,6 +6,7 @@ from tickspark.functions.prices import (
     floor_hour,
     hours_between,
     micros_between,
+    is_epoch_millis,
     parse_epoch_millis,
     parse_integer,
     parse_price,
@@ -19,6 +20,7 @@ __all__ = [
     "floor_hour",
     "hours_between",
     "micros_between",
+    "is_epoch_millis",
     "parse_epoch_millis",
     "parse_integer",
     "parse_price",

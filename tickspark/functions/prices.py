@@ -24,6 +24,10 @@ def clean_price(c) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+#: The start of a text that names a day, an hour and a minute.
+FULL_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
+
+
 def parse_price(text) -> Column:
     """Price from payload text: a plain decimal number, else NULL."""
     t = _col(text)
@@ -36,22 +40,34 @@ def parse_integer(text) -> Column:
     return F.when(t.rlike(PLAIN_INTEGER), t.try_cast("bigint"))
 
 
+#: Epoch milliseconds of the years 1 to 9999.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def is_epoch_millis(millis) -> Column:
+    """Whether a number is a time in milliseconds within the years 1 to 9999."""
+    return F.coalesce(_col(millis).between(*MILLIS_RANGE), F.lit(False))
+
+
 def parse_epoch_millis(millis) -> Column:
     """Epoch milliseconds (UTC) as a TIMESTAMP_NTZ holding UTC wall time.
 
-    Added to the epoch as wall-time arithmetic, so the session zone plays no part.
+    NULL outside the years 1 to 9999, such as for a time in nanoseconds. Added to the epoch as wall-time arithmetic, so the session zone plays no part.
     """
-    return F.timestamp_add("MILLISECOND", _col(millis), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    within = F.when(is_epoch_millis(millis), _col(millis))
+    return F.timestamp_add("MILLISECOND", within, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def parse_utc_timestamp(text) -> Column:
     """ISO-8601 text to UTC wall time as TIMESTAMP_NTZ.
 
     A trailing ``Z`` or numeric offset is applied; text without a zone is taken
-    as UTC already. Unparseable text gives NULL. Needs a UTC session (see
+    as UTC already. Unparseable text gives NULL, and so does text without a full
+    date, hour and minute, which a cast would complete. Needs a UTC session (see
     :func:`tickspark.session.prepare_session`).
     """
-    return _col(text).try_cast("timestamp").cast("timestamp_ntz")
+    t = _col(text)
+    return F.when(t.rlike(FULL_TIME), t.try_cast("timestamp")).cast("timestamp_ntz")
 
 
 def floor_hour(ts) -> Column:

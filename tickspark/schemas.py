@@ -72,10 +72,8 @@ POLL_TICKS = T.StructType(
 # Payload shapes. Every leaf is read as text: a JSON number keeps its literal
 # text, so quoted and bare numbers are handled alike and validated afterwards.
 BINANCE_QUOTE = "struct<askPrice:string,bidPrice:string>"
-BINANCE_TRADES = "array<struct<price:string,time:string>>"
-BITMEX_INSTRUMENTS = (
-    "array<struct<askPrice:string,bidPrice:string,lastPrice:string,timestamp:string>>"
-)
+BINANCE_TRADE = "struct<price:string,time:string>"
+BITMEX_INSTRUMENT = "struct<askPrice:string,bidPrice:string,lastPrice:string,timestamp:string>"
 
 # Raw ticks with their validation reason (NULL for a valid tick).
 VALIDATED_TICKS = T.StructType(RAW_TICKS.fields + [T.StructField("reason", T.StringType())])
