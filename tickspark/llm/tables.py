@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickspark.session import prepare_session, shared_dir, table_path
 
+_PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 #: Rows in one Arrow batch; texts can be long, so batches are small.
 ROWS_PER_BATCH = 500
 
@@ -13,6 +16,8 @@ ROWS_PER_BATCH = 500
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The Parquet table ``<root>/<table>.parquet``, with the session prepared."""
     prepare_session(spark)
+    # Python workers started on this machine find the package where this process did.
+    spark.sparkContext.environment.setdefault("PYTHONPATH", _PACKAGE_ROOT)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
     return spark.read.parquet(table_path(root, table))
 
