@@ -1,5 +1,6 @@
 """Approximate and modelled results, checked against brute force."""
 
+import datetime as dt
 import math
 import os
 
@@ -8,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.helpers import at, ticks_frame
+from tickspark.jobs.refresh import next_hour_lastprice_forecast
 from tickspark.operators import analytics
 from tickspark.operators.forecast import next_hour_forecast
 from tickspark.sources import landed
@@ -47,7 +49,7 @@ def test_distinct_series_per_day_within_five_percent(spark, data_dir):
         assert abs(got[day] - n) <= max(1, 0.05 * n)
 
 
-def test_forecast_equals_least_squares(spark):
+def test_forecast_equals_weighted_least_squares(spark):
     rows = []
     rng = np.random.default_rng(3)
     for s in range(4):
@@ -57,15 +59,15 @@ def test_forecast_equals_least_squares(spark):
     rows.append(("bitmex", "ONE", at("10:00"), 7.0))
     rows.append(("bitmex", "ONE", at("11:00"), 0.0))  # a zero-filled gap is not an observation
     hourly = spark.createDataFrame(rows, "exchange string, symbol string, order_date timestamp_ntz, lastprice double")
-    got = {r.symbol: r for r in next_hour_forecast(hourly, window_hours=24).collect()}
+    got = {r.symbol: r for r in next_hour_forecast(hourly, half_life_hours=8).collect()}
     pdf = pd.DataFrame(rows, columns=["exchange", "symbol", "order_date", "lastprice"])
     for s in range(4):
-        g = pdf[pdf.symbol == f"S{s}"].sort_values("order_date").tail(24)
+        g = pdf[pdf.symbol == f"S{s}"].sort_values("order_date")
         x = (g.order_date - pd.Timestamp("1970-01-01")).dt.total_seconds().to_numpy() / 3600
-        slope, intercept = np.polyfit(x, g.lastprice.to_numpy(), 1)
+        slope, intercept = np.polyfit(x, g.lastprice.to_numpy(), 1, w=np.sqrt(0.5 ** ((x[-1] - x) / 8)))
         want = intercept + slope * (x[-1] + 1)
         assert math.isclose(got[f"S{s}"].forecast_lastprice, want, rel_tol=1e-9)
-        assert got[f"S{s}"].n_hours == 24
+        assert got[f"S{s}"].n_hours == 30
     assert got["ONE"].forecast_lastprice == 7.0 and got["ONE"].n_hours == 1
 
 
@@ -120,3 +122,15 @@ def test_mid_spread_skips_one_sided_quotes(spark):
     ])
     got = analytics.hourly_mid_spread(r).collect()
     assert [(g.quotes, g.mid, g.spread) for g in got] == [(2, 3.25, 0.5)]
+
+
+def test_forecast_follows_the_newest_observed_hour(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    newest = {(r.exchange, r.symbol): r.hour for r in raw(spark, data_dir).where(
+        "datetime is not null and lastPrice is not null and not isnan(lastPrice)").groupBy("exchange", "symbol").agg(
+        F.date_trunc("hour", F.max("datetime")).cast("timestamp_ntz").alias("hour")).collect()}
+    got = {(r.exchange, r.symbol): r for r in next_hour_lastprice_forecast(spark, root).collect()}
+    assert newest.keys() <= got.keys()
+    for series, hour in newest.items():
+        assert got[series].last_hour == hour
+        assert got[series].forecast_hour == hour + dt.timedelta(hours=1)

@@ -1,10 +1,12 @@
 """Plan checks: no Python operators, pushdown to the scan, one tick scan per resample."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from tickspark.operators.resample import prepare_ticks
+from tickspark.operators.resample import hour_grid, prepare_ticks
+from tickspark.plans.ingest import import_raw_ticks
 from tickspark.plans.refresh import new_hourly_rows, resample_hourly
 from tickspark.sources.tables import read_landed_polls, read_raw_ticks
 from tickspark.sources import landed
@@ -47,3 +49,33 @@ def test_poll_parsing_plan(spark, data_dir):
     p = plan(landed.poll_ticks(polls))
     assert not any(n in p for n in PYTHON_NODES)
     assert "SortAggregate" not in p
+
+
+def test_a_hot_series_is_written_by_more_tasks_as_it_grows(spark, workdir):
+    """Made-up ticks of one series; small target partitions stand in for large data."""
+    def files(n, name):
+        ticks = spark.range(n).select(
+            F.lit("binance").alias("exchange"), F.lit("HOT").alias("symbol"),
+            F.timestamp_micros(F.col("id") * 1_000_000).cast("timestamp_ntz").alias("datetime"),
+            *[F.rand(i).alias(c) for i, c in enumerate(["askPrice", "bidPrice", "lastPrice"])],
+            F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
+        import_raw_ticks(ticks.repartition(16), os.path.join(workdir, name))
+        folder = os.path.join(workdir, name, "exchange=binance", "symbol=HOT")
+        return len([f for f in os.listdir(folder) if f.endswith(".parquet")])
+
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        assert files(1_000, "small") == 1 < files(40_000, "middle") < files(160_000, "large")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_grid_rows_come_from_several_tasks(spark):
+    bounds = spark.createDataFrame(
+        [("binance", "LONG", dt.datetime(1970, 1, 1, 0, 30), dt.datetime(2026, 1, 1, 0, 10))],
+        "exchange string, symbol string, first_tick timestamp_ntz, last_tick timestamp_ntz")
+    grid = hour_grid(bounds)
+    assert grid.select(F.spark_partition_id()).distinct().count() > 1
+    hours = (dt.datetime(2026, 1, 1) - dt.datetime(1970, 1, 1)) // dt.timedelta(hours=1)
+    assert grid.agg(F.count("*"), F.max("rkn"), F.countDistinct("order_date"), F.max("order_date")).first()[:] == (
+        hours, hours, hours, dt.datetime(2025, 12, 31, 23))

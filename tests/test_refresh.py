@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 
 from tests.helpers import at, ticks_frame
+from tickspark.jobs import refresh as jobs
 from tickspark.operators.resample import prepare_ticks
+from tickspark.plans import replacement
 from tickspark.plans.refresh import HourlyStore, refresh_hourly
 from tickspark.schemas import STORED_HOURLY
 
@@ -96,3 +99,46 @@ def test_listed_series_only(spark, workdir):
     got = {(r.symbol, r.order_date.hour): (r.lastprice, r.run_id) for r in store.read().collect()}
     assert got[("OTHER", 9)] == (6.0, 3)
     assert got[("S", 11)] == (104.0, 4)
+
+
+def test_stopped_refresh_loses_nothing(spark, workdir, monkeypatch):
+    """A refresh that stops after a series' old folder is gone is completed by the next run."""
+    extra = [("08:40", 81.0)]  # the stored hour 13:00 is on no new grid: only the store has it
+    _store, want = run(spark, os.path.join(workdir, "whole"), extra)
+    store = HourlyStore(spark, os.path.join(workdir, "stopped", "store"))
+    store.compact(source=stored_rows(spark))
+    ticks = prepare_ticks(ticks_frame(spark, [("binance", "S", at(h), p, p, p) for h, p in BASE + extra]))
+
+    def stop(rows, table, *_):
+        shutil.rmtree(os.path.join(table, "exchange=binance", "symbol=S"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(replacement, "_overwrite", stop)
+        with pytest.raises(InterruptedError):
+            refresh_hourly(store, ticks, 4)
+    assert store.read().where("symbol = 'S'").count() == 0
+    refresh_hourly(store, ticks, 4)
+    got = {(r.symbol, r.order_date.hour): (round(r.lastprice, 9), r.rkn, r.run_id) for r in store.read().collect()}
+    assert got == want
+    # What was completed once is not applied again over later rows.
+    refresh_hourly(store, ticks, 5)
+    assert {r.run_id for r in store.read().where("symbol = 'S' and rkn = 1").collect()} == {5}
+
+
+def test_compaction_in_place(spark, workdir):
+    store = HourlyStore(spark, os.path.join(workdir, "store"))
+    stored_rows(spark).write.partitionBy("exchange", "symbol").parquet(store.path)
+    assert store.read().where("symbol = 'OTHER'").count() == 2
+    store.compact()
+    assert [(r.lastprice, r.run_id) for r in store.read().where("symbol = 'OTHER'").collect()] == [(6.0, 3)]
+    assert store.read().count() == 5
+
+
+def test_runs_build_on_a_named_table(spark, workdir, data_dir):
+    root, path = os.path.join(data_dir, "sf0.001"), os.path.join(workdir, "hourly")
+    first = {r.run_id for r in jobs.hourly_refresh(spark, root, store=path).select("run_id").distinct().collect()}
+    rows = jobs.hourly_refresh(spark, root, store=path)
+    second = {r.run_id for r in rows.select("run_id").distinct().collect()}
+    assert max(second) == max(first) + 1
+    assert rows.count() == rows.select("exchange", "symbol", "order_date").distinct().count()

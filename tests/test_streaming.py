@@ -8,12 +8,14 @@ batch; idempotent writes must leave no copy behind.
 
 import math
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tickspark.operators.resample import hourly_means, prepare_ticks
+from tickspark.plans import replacement
 from tickspark.plans.ingest import read_tick_table
 from tickspark.plans.refresh import HourlyStore, merge_hourly, new_hourly_rows
 from tickspark.schemas import HOURLY_MEANS, RAW_TICKS, VALIDATED_TICKS
@@ -125,16 +127,15 @@ def test_latest_tick_stream_restart(spark, workdir, tables):
     assert got == {(r.exchange, r.symbol): (r.m.datetime, r.m.loaded_at) for r in want}
 
 
-@pytest.mark.parametrize("keep_history", [True, False])
-def test_hourly_refresh_stream_restart(spark, workdir, tables, keep_history):
+def test_hourly_refresh_stream_restart(spark, workdir, tables):
     src = os.path.join(workdir, "ticks")
     paths = split(os.path.join(tables, "raw_ticks.parquet"), src, 4)
     stored = read_hourly_prices(spark, os.path.join(tables, "hourly_prices.parquet"))
     store = HourlyStore(spark, os.path.join(workdir, "store"))
     store.compact(source=stored)
-    hist = os.path.join(workdir, "history") if keep_history else None
+    hours = os.path.join(workdir, "hours")
     ckpt = os.path.join(workdir, "ckpt")
-    two_waves(lambda: streams.hourly_refresh_stream(spark, src, store.path, hist, ckpt, max_files_per_trigger=1),
+    two_waves(lambda: streams.hourly_refresh_stream(spark, src, store.path, hours, ckpt, max_files_per_trigger=1),
               paths, ckpt)
     got = store.read()
     assert got.count() == got.select("exchange", "symbol", "order_date").distinct().count()
@@ -153,3 +154,23 @@ def test_hourly_refresh_stream_restart(spark, workdir, tables, keep_history):
     # Every stored hour and every final-grid hour is present.
     merged = merge_hourly(stored, final)
     assert merged.select(*cols).join(got.select(*cols), cols, "left_anti").count() == 0
+
+
+def test_upsert_stopped_midway_is_completed(spark, workdir, monkeypatch):
+    """Rows of series that the replayed batch lacks survive a stop between removal and replacement."""
+    table = os.path.join(workdir, "latest")
+    frame = lambda rows: spark.createDataFrame(rows, "exchange string, symbol string, price double")
+    streams._upsert(table, frame([("x", "A", 1.0), ("x", "B", 2.0), ("y", "C", 3.0)]), ["exchange", "symbol"], ["exchange"])
+
+    def stop(rows, path, *_):
+        shutil.rmtree(os.path.join(path, "exchange=x"))
+        raise InterruptedError
+
+    batch = frame([("x", "A", 5.0)])
+    with monkeypatch.context() as patched:
+        patched.setattr(replacement, "_overwrite", stop)
+        with pytest.raises(InterruptedError):
+            streams._upsert(table, batch, ["exchange", "symbol"], ["exchange"])
+    streams._upsert(table, batch, ["exchange", "symbol"], ["exchange"])
+    got = {(r.exchange, r.symbol, r.price) for r in spark.read.parquet(table).collect()}
+    assert got == {("x", "A", 5.0), ("x", "B", 2.0), ("y", "C", 3.0)}

@@ -5,7 +5,8 @@
 
 ``run`` executes the job over the tables in the given folder and writes its
 result as Parquet to ``--out`` (replacing it), or prints the row count and a
-few rows when no output is given. The session comes from the environment
+few rows when no output is given. ``--set name=value`` passes a parameter of the
+job, such as the table it maintains (``--set store=/data/hourly``). The session comes from the environment
 (``spark-submit`` settings or a local session).
 """
 
@@ -41,6 +42,8 @@ def main(argv=None) -> int:
     run.add_argument("job")
     run.add_argument("root", help="folder holding the tables as <name>.parquet")
     run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="parameters",
+                     help="a parameter of the job; may be given several times")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -53,10 +56,15 @@ def main(argv=None) -> int:
         print(f"unknown job {args.job!r}; see 'list'", file=sys.stderr)
         return 2
 
+    given = dict(p.split("=", 1) for p in args.parameters if "=" in p)
+    if len(given) < len(args.parameters) or not given.keys() <= inspect.signature(available[args.job]).parameters.keys():
+        print(f"{args.job} does not take {args.parameters}", file=sys.stderr)
+        return 2
+
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tickspark-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.root)
+    result = available[args.job](spark, args.root, **{n: int(v) if v.isdigit() else v for n, v in given.items()})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -15,7 +15,6 @@ from tickspark.operators.resample import (
     grid_hours,
     hour_grid as build_grid,
     hourly_means as means_of,
-    hourly_stats,
     hourly_with_gaps as gaps_of,
     series_bounds,
 )
@@ -34,7 +33,7 @@ def hourly_means(spark: SparkSession, root: str) -> DataFrame:
 
 def series_time_bounds(spark: SparkSession, root: str) -> DataFrame:
     """First and last tick, tick count and grid length of each series."""
-    bounds = series_bounds(hourly_stats(common.ticks(spark, root)))
+    bounds = series_bounds(common.ticks(spark, root))
     return bounds.select(
         *KEYS, "first_tick", "last_tick", "n_ticks",
         grid_hours(F.col("first_tick"), F.col("last_tick")).alias("grid_hours"),
@@ -43,12 +42,12 @@ def series_time_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_grid(spark: SparkSession, root: str) -> DataFrame:
     """Each series' grid stepped from its unfloored first tick, with rkn."""
-    return build_grid(series_bounds(hourly_stats(common.ticks(spark, root))), "stepped")
+    return build_grid(series_bounds(common.ticks(spark, root)), "stepped")
 
 
 def hour_grid_full(spark: SparkSession, root: str) -> DataFrame:
     """Each series' grid from its first tick's hour to its last tick's hour."""
-    return build_grid(series_bounds(hourly_stats(common.ticks(spark, root))), "full")
+    return build_grid(series_bounds(common.ticks(spark, root)), "full")
 
 
 def hourly_with_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +85,7 @@ def hourly_page(spark: SparkSession, root: str, first: int = PAGE_FIRST,
 
 def series_span_check(spark: SparkSession, root: str, max_hours: int = 4000) -> DataFrame:
     """Series bounds with the grid length and whether it exceeds ``max_hours``."""
-    bounds = series_bounds(hourly_stats(common.ticks(spark, root)))
+    bounds = series_bounds(common.ticks(spark, root))
     n = grid_hours(F.col("first_tick"), F.col("last_tick"))
     return bounds.select(
         *KEYS, "first_tick", "last_tick", n.alias("grid_hours"),

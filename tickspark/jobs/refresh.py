@@ -1,8 +1,10 @@
 """Refresh jobs: recompute hourly series and merge them into the stored table.
 
-Each job imports the stored rows into a partitioned store in the shared
-folder (compacted to one row per hour), runs the refresh against it and
-returns the table it leaves. New rows get a run id above every stored one.
+``store`` names the partitioned hourly table that a job maintains: each run
+builds on the one before. A table that does not exist yet starts from the rows
+of ``hourly_prices`` (one per hour). Without ``store`` the job works on a new
+table in the shared folder. Every job returns the table it leaves; new rows get
+a run id above every stored one.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from tickspark.jobs import common
 from tickspark.jobs import hourly as hourly_jobs
 from tickspark.jobs import polls as poll_jobs
 from tickspark.operators.audit import gap_report, stored_vs_new
-from tickspark.operators.resample import prepare_ticks
+from tickspark.operators.forecast import next_hour_forecast
+from tickspark.operators.resample import hourly_means, prepare_ticks
 from tickspark.operators.stored import keep_last
 from tickspark.plans.ingest import ingest_polls
 from tickspark.plans.refresh import HourlyStore, new_hourly_rows, next_run_id, refresh_hourly
@@ -27,52 +30,54 @@ from tickspark.sources.tables import read_raw_ticks
 INCREMENTAL_CUTOFF = dt.datetime(2026, 6, 1)
 
 
-def _imported_store(spark: SparkSession, root: str) -> tuple[HourlyStore, int]:
-    stored = common.hourly_prices(spark, root)
-    run = next_run_id(stored)
-    store = HourlyStore(spark, shared_dir(spark, "hourly-store"))
-    store.compact(source=stored)
-    return store, run
+def open_store(spark: SparkSession, root: str, path: str | None) -> tuple[HourlyStore, int]:
+    """The hourly table at ``path``, filled from ``hourly_prices`` if new, and the next run id."""
+    store = HourlyStore(spark, path or shared_dir(spark, "hourly-store"))
+    if not store.exists():
+        store.compact(source=common.hourly_prices(spark, root))
+    store.recover()
+    return store, next_run_id(store.read())
 
 
-def hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
+def hourly_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Recompute every series with ticks and merge into the stored table."""
-    store, run = _imported_store(spark, root)
-    refresh_hourly(store, common.ticks(spark, root), run)
-    return store.read()
+    table, run = open_store(spark, root, store)
+    refresh_hourly(table, common.ticks(spark, root), run)
+    return table.read()
 
 
-def hourly_refresh_watchlist(spark: SparkSession, root: str) -> DataFrame:
+def hourly_refresh_watchlist(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Refresh only the watchlist's series; other stored series stay as they are."""
-    store, run = _imported_store(spark, root)
+    table, run = open_store(spark, root, store)
     watch = common.instruments(spark, root).where(F.col("on_watchlist"))
-    refresh_hourly(store, common.ticks(spark, root), run, only_series=watch)
-    return store.read()
+    refresh_hourly(table, common.ticks(spark, root), run, only_series=watch)
+    return table.read()
 
 
-def incremental_hourly_refresh(spark: SparkSession, root: str,
-                               cutoff=INCREMENTAL_CUTOFF) -> DataFrame:
+def incremental_hourly_refresh(spark: SparkSession, root: str, cutoff=INCREMENTAL_CUTOFF,
+                               store: str | None = None) -> DataFrame:
     """Refresh only series with ticks loaded after ``cutoff``, from all their ticks."""
-    store, run = _imported_store(spark, root)
+    table, run = open_store(spark, root, store)
     raw = common.raw_ticks(spark, root)
     touched = raw.where(F.col("loaded_at") > F.lit(cutoff).cast("timestamp_ntz")).select(*KEYS).distinct()
-    refresh_hourly(store, prepare_ticks(raw), run, only_series=touched)
-    return store.read()
+    refresh_hourly(table, prepare_ticks(raw), run, only_series=touched)
+    return table.read()
 
 
-def landed_to_hourly(spark: SparkSession, root: str) -> DataFrame:
+def landed_to_hourly(spark: SparkSession, root: str, store: str | None = None,
+                     tick_table: str | None = None) -> DataFrame:
     """Ingest landed polls, then refresh the stored table over old and new ticks.
 
-    The polls' ticks are appended to a partitioned tick table in the shared
-    folder; the tick history the refresh reads is the existing raw tick table
-    plus that appended table, so no tick is copied to make room for new ones.
+    The polls' ticks are appended to ``tick_table`` (a new one in the shared
+    folder by default). The refresh reads that table and the ticks of
+    ``raw_ticks``, so no tick is copied to make room for new ones.
     """
-    appended = shared_dir(spark, "tick-table")
+    appended = tick_table or shared_dir(spark, "tick-table")
     ingest_polls(spark, common.landed_polls(spark, root), appended)
     ticks = common.raw_ticks(spark, root).unionByName(read_raw_ticks(spark, appended))
-    store, run = _imported_store(spark, root)
-    refresh_hourly(store, prepare_ticks(ticks), run)
-    return store.read()
+    table, run = open_store(spark, root, store)
+    refresh_hourly(table, prepare_ticks(ticks), run)
+    return table.read()
 
 
 def stored_vs_recomputed_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -147,18 +152,17 @@ SELECT exchange, symbol, order_date,
 FROM j"""
 
 
-def next_hour_lastprice_forecast(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
-    """Forecast each series' next-hour last price from its refreshed hourly history.
+def next_hour_lastprice_forecast(spark: SparkSession, root: str, half_life_hours: float = 6.0) -> DataFrame:
+    """Forecast each series' last price in the hour after its newest observed one.
 
-    The history is the stored table merged with rows recomputed from all ticks
-    (as a refresh would leave it, without writing it).
+    The history are the hourly means of its ticks. Series without a priced tick
+    are forecast from their stored hours.
     """
-    from tickspark.operators.forecast import next_hour_forecast
-    from tickspark.plans.refresh import refreshed_table
-
-    stored = common.hourly_prices(spark, root)
-    history = refreshed_table(stored, common.ticks(spark, root), next_run_id(stored))
-    return next_hour_forecast(history, window_hours)
+    means = hourly_means(common.ticks(spark, root)).where(F.col("lastprice").isNotNull())
+    observed = means.select(*KEYS, "order_date", "lastprice")
+    stored = keep_last(common.hourly_prices(spark, root)).select(*observed.columns)
+    silent = stored.join(observed.select(*KEYS).distinct(), KEYS, "left_anti")
+    return next_hour_forecast(observed.unionByName(silent), half_life_hours)
 
 
 _GAP_NEW = """

@@ -20,15 +20,15 @@ LOOKUP_START = dt.datetime(2026, 1, 5)
 LOOKUP_END = dt.datetime(2026, 6, 4)
 
 
-def hourly_keep_last(spark: SparkSession, root: str) -> DataFrame:
+def hourly_keep_last(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Compact the stored table to one row per hour, the newest run's row.
 
-    The stored rows are rewritten into a partitioned store in the shared
-    folder, one partition per series, and the compacted table is returned.
+    The partitioned table ``store`` is rewritten in place. Without it, or if it
+    is new, the rows of ``hourly_prices`` are written there compacted.
     """
-    store = HourlyStore(spark, shared_dir(spark, "hourly-store"))
-    store.compact(source=common.hourly_prices(spark, root))
-    return store.read()
+    table = HourlyStore(spark, store or shared_dir(spark, "hourly-store"))
+    table.compact(source=None if table.exists() else common.hourly_prices(spark, root))
+    return table.read()
 
 
 def latest_stored_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Streaming jobs run once over everything available (``availableNow``).
 
-Each job creates its output tables and checkpoint in the shared folder,
-drains its input stream and returns the table it maintains. Scheduled
-continuously (``available_now=False``) the same code keeps the tables current.
+Each job drains its input stream and returns the table it maintains. ``state``
+names the folder of its tables and checkpoint: a later run with the same folder
+resumes where the last one ended. Without it the job starts afresh in the shared
+folder. To keep tables current without an end, start the streams of
+:mod:`tickspark.streaming.jobs` with ``available_now=False``.
 """
 
 from __future__ import annotations
@@ -27,51 +29,53 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def tick_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+def tick_ingest_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Landed polls streamed into one raw tick table; returns the table's ticks."""
     prepare_session(spark)
-    base = shared_dir(spark, "tick-ingest-stream")
+    base = state or shared_dir(spark, "tick-ingest-stream")
     _run(streams.ingest_stream(spark, table_path(root, "landed_polls"), f"{base}/ticks", f"{base}/checkpoint"))
     return read_tick_table(spark, f"{base}/ticks").select(*poll_jobs.POLL_TICK_COLUMNS)
 
 
-def stream_tick_validation(spark: SparkSession, root: str) -> DataFrame:
+def stream_tick_validation(spark: SparkSession, root: str, state: str | None = None,
+                           min_time=tick_jobs.VALID_FROM, max_time=tick_jobs.VALID_UNTIL) -> DataFrame:
     """Raw ticks streamed into clean and quarantine tables; returns both, with reasons."""
     prepare_session(spark)
-    base = shared_dir(spark, "tick-validation-stream")
+    base = state or shared_dir(spark, "tick-validation-stream")
     clean, quarantine = f"{base}/clean", f"{base}/quarantine"
     _run(streams.validation_stream(spark, table_path(root, "raw_ticks"), clean, quarantine,
-                                   f"{base}/checkpoint", tick_jobs.VALID_FROM, tick_jobs.VALID_UNTIL))
+                                   f"{base}/checkpoint", min_time, max_time))
     read = spark.read.schema(VALIDATED_TICKS)
     return read.parquet(clean).unionByName(read.parquet(quarantine)).select(*VALIDATED_COLUMNS)
 
 
-def stream_latest_tick(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_tick(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The latest tick of every series, maintained from the tick stream."""
     prepare_session(spark)
-    base = shared_dir(spark, "latest-tick-stream")
+    base = state or shared_dir(spark, "latest-tick-stream")
     _run(streams.latest_tick_stream(spark, table_path(root, "raw_ticks"), f"{base}/latest",
                                     f"{base}/checkpoint"))
     return spark.read.schema(RAW_TICKS).parquet(f"{base}/latest").select(*streams.LATEST_COLUMNS)
 
 
-def stream_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_means(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Hourly means per series maintained from the tick stream, late ticks included."""
     prepare_session(spark)
-    base = shared_dir(spark, "hourly-means-stream")
+    base = state or shared_dir(spark, "hourly-means-stream")
     _run(streams.hourly_means_stream(spark, table_path(root, "raw_ticks"), f"{base}/means",
                                      f"{base}/checkpoint"))
     return spark.read.schema(HOURLY_MEANS).parquet(f"{base}/means").select(*streams.HOURLY_MEANS_COLUMNS)
 
 
-def hourly_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+def hourly_refresh_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The stored hourly table kept current from the tick stream, starting from hourly_prices."""
     prepare_session(spark)
-    base = shared_dir(spark, "hourly-refresh-stream")
+    base = state or shared_dir(spark, "hourly-refresh-stream")
     store = HourlyStore(spark, f"{base}/store")
-    store.compact(source=common.hourly_prices(spark, root))
+    if not store.exists():
+        store.compact(source=common.hourly_prices(spark, root))
     _run(streams.hourly_refresh_stream(spark, table_path(root, "raw_ticks"), store.path,
-                                       f"{base}/history", f"{base}/checkpoint"))
+                                       f"{base}/hours", f"{base}/checkpoint"))
     return store.read().select(*HOURLY.fieldNames())
 
 

@@ -67,18 +67,21 @@ def tick_quality_by_series(spark: SparkSession, root: str) -> DataFrame:
     return quality.tick_quality(common.raw_ticks(spark, root))
 
 
-def validated_ticks(spark: SparkSession, root: str) -> DataFrame:
+def validated_ticks(spark: SparkSession, root: str, min_time=VALID_FROM, max_time=VALID_UNTIL) -> DataFrame:
     """Every raw tick with its validation reason (NULL when valid)."""
-    return quality.validate_ticks(common.raw_ticks(spark, root), VALID_FROM, VALID_UNTIL)
+    return quality.validate_ticks(common.raw_ticks(spark, root), min_time, max_time)
 
 
-def tick_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def tick_validation_quarantine(spark: SparkSession, root: str, min_time=VALID_FROM,
+                               max_time=VALID_UNTIL) -> DataFrame:
     """Split raw ticks into a clean table and a quarantine table with reasons.
 
+    Times before ``min_time`` or from ``max_time`` on are out of range.
+
     Both tables are written under the shared folder; the result is their
     union as read back, every input row once.
     """
-    checked = validated_ticks(spark, root)
+    checked = validated_ticks(spark, root, min_time, max_time)
     base = shared_dir(spark, "tick-validation")
     clean_path, quarantine_path = f"{base}/clean", f"{base}/quarantine"
     write_validated(checked, clean_path, quarantine_path)

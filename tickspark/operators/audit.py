@@ -25,7 +25,7 @@ def gap_report(ticks: DataFrame, filled: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("lastprice").isNull(), 1).otherwise(0)).cast("bigint").alias("null_after_fill"),
     )
     stats = hourly_stats(ticks)
-    bounds = series_bounds(stats).select(
+    bounds = series_bounds(ticks).select(
         *KEYS, "last_tick",
         F.timestamp_add("HOUR", grid_hours(F.col("first_tick"), F.col("last_tick")) - 1, F.col("first_tick"))
         .alias("last_step"),

@@ -43,9 +43,16 @@ def semi_join_keys(rows: DataFrame, keys: DataFrame, columns=KEYS,
                    max_pruning_keys: int = MAX_PRUNING_KEYS) -> DataFrame:
     """Rows whose key is in the key list, each row once however often it is listed."""
     wanted = distinct_keys(keys, columns)
-    n = wanted.limit(max_broadcast_rows + 1).count()
-    if n == 0:
+    short = min(max_pruning_keys, max_broadcast_rows)
+    listed = wanted.limit(short + 1).collect()
+    if not listed:
         return rows.where(F.lit(False))
+    if len(listed) <= short:  # the list is computed once; its collected keys serve filters and join
+        for i, c in enumerate(columns):
+            rows = rows.where(F.col(c).isin(sorted({r[i] for r in listed})))
+        few = rows.sparkSession.createDataFrame(listed, wanted.schema)
+        return rows.join(F.broadcast(few), list(columns), "left_semi")
+    n = wanted.limit(max_broadcast_rows + 1).count()
     for c, values in _pruning_values(wanted, columns, n, max_broadcast_rows, max_pruning_keys).items():
         rows = rows.where(F.col(c).isin(values))
     if n <= max_broadcast_rows:
@@ -57,12 +64,8 @@ def _pruning_values(wanted: DataFrame, columns, n: int, max_broadcast_rows: int,
                     max_pruning_keys: int) -> dict:
     """Per key column, its distinct values in the list when there are few enough.
 
-    One job either way: a short list is collected whole; a longer one (still
-    within the broadcast bound) yields capped, sorted value sets per column.
+    Lists within the broadcast bound yield capped, sorted value sets per column.
     """
-    if n <= max_pruning_keys:
-        listed = wanted.collect()
-        return {c: sorted({r[i] for r in listed}) for i, c in enumerate(columns)}
     if n > max_broadcast_rows:
         return {}
     sets = wanted.agg(*[

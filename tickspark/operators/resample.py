@@ -6,8 +6,8 @@ table is scanned once and reduced early:
 1. ticks are grouped by series and clock hour with a partial (map-side)
    aggregate, which also keeps each hour's first and last tick time;
 2. the series bounds come from those hourly rows, not from a second scan;
-3. the grid is generated per series from its bounds with ``sequence`` and
-   joined to the hourly means on ``(exchange, symbol, order_date)``.
+3. each observed hour expands to itself and the empty hours after it, so the
+   grid needs no join.
 
 A hot series holding a large share of ticks only makes its own hours busy,
 and the partial aggregate collapses them before the shuffle. Everything after
@@ -24,6 +24,8 @@ from tickspark.schemas import HOURLY_PRICE_COLUMNS, PRICE_COLUMNS
 from tickspark.session import KEYS
 
 GRIDS = ("stepped", "full")
+# Grid positions that one row stands for while they are dealt to tasks.
+GRID_BLOCK = 1000
 
 
 def prepare_ticks(raw: DataFrame) -> DataFrame:
@@ -53,12 +55,12 @@ def hourly_means(ticks: DataFrame) -> DataFrame:
     )
 
 
-def series_bounds(stats: DataFrame) -> DataFrame:
-    """First and last tick time of each series, from :func:`hourly_stats` rows."""
-    return stats.groupBy(*KEYS).agg(
-        F.min("first_tick").alias("first_tick"),
-        F.max("last_tick").alias("last_tick"),
-        F.sum("n_ticks").alias("n_ticks"),
+def series_bounds(ticks: DataFrame) -> DataFrame:
+    """First and last tick time and tick count of each series."""
+    return ticks.groupBy(*KEYS).agg(
+        F.min("datetime").alias("first_tick"),
+        F.max("datetime").alias("last_tick"),
+        F.count(F.lit(1)).alias("n_ticks"),
     )
 
 
@@ -79,20 +81,26 @@ def hour_grid(bounds: DataFrame, grid: str = "stepped") -> DataFrame:
     gets ``floor((last - first) / 1h) + 1`` hours, and loses its last tick's
     hour when that tick lies earlier in its hour than the first tick did.
     ``grid='full'`` covers every hour from the first tick's hour to the last
-    tick's hour. ``rkn`` is the 1-based position, taken from the generator's
-    position so that no sort is needed.
+    tick's hour. ``rkn`` is the 1-based position.
+
+    Bounds are few, so Spark would expand them all in one task. Each series is
+    first cut into blocks of positions, which are dealt over all tasks.
     """
-    if grid == "stepped":
-        start, stop = F.col("first_tick"), F.col("last_tick")
-    elif grid == "full":
-        start, stop = floor_hour("first_tick"), floor_hour("last_tick")
-    else:
-        raise ValueError(f"grid must be one of {GRIDS}, not {grid!r}")
-    steps = F.sequence(start, stop, F.expr("INTERVAL 1 HOUR"))
-    return bounds.select(*KEYS, F.posexplode(steps).alias("pos", "step")).select(
+    length = grid_hours(F.col("first_tick"), F.col("last_tick"), grid)
+    start = F.col("first_tick") if grid == "stepped" else floor_hour("first_tick")
+    blocks = bounds.select(*KEYS, start.alias("start"), (length - F.lit(1)).cast("bigint").alias("last")).select(
+        *KEYS, "start", "last",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), "last", F.lit(GRID_BLOCK).cast("bigint"))).alias("first"),
+    )
+    tasks = int(bounds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stop = F.least(F.col("first") + F.lit(GRID_BLOCK - 1), F.col("last"))
+    steps = blocks.repartition(tasks, *KEYS, "first").select(
+        *KEYS, "start", F.explode(F.sequence(F.col("first"), stop)).alias("pos")
+    )
+    return steps.select(
         *KEYS,
-        floor_hour("step").alias("order_date"),
-        (F.col("pos") + F.lit(1)).cast("bigint").alias("rkn"),
+        floor_hour(F.timestamp_add("HOUR", F.col("pos"), F.col("start"))).alias("order_date"),
+        (F.col("pos") + F.lit(1)).alias("rkn"),
     )
 
 
@@ -107,17 +115,24 @@ def _end_hour(first_tick, last_tick, grid: str):
 
 
 def hourly_series(ticks: DataFrame, grid: str = "stepped", fills=None,
-                  block_hours: int | None = 1000, columns=HOURLY_PRICE_COLUMNS) -> DataFrame:
+                  block_hours: int | None = 1000) -> DataFrame:
+    """Hourly grid rows per series from its ticks; see :func:`fill_hours`."""
+    return fill_hours(hourly_stats(ticks), grid, fills, block_hours)
+
+
+def fill_hours(stats: DataFrame, grid: str = "stepped", fills=None,
+               block_hours: int | None = 1000, columns=HOURLY_PRICE_COLUMNS) -> DataFrame:
     """Hourly grid rows per series with means filled by policy, in one windowed pass.
 
+    ``stats`` are rows of :func:`hourly_stats`.
+
     ``fills`` maps an output column name to ``(column, policy)``, the policy
     being ``'none'`` (the hour's mean, NULL when empty), ``'zero'`` (empty
     means become 0) or ``'linear'`` (interpolation by grid position within
     blocks of ``block_hours``; ``None`` for the whole series). By default
     each price column is returned unfilled.
 
-    The plan scans the ticks once: a partial aggregate per series and clock
-    hour, then one window pass per series over the observed hours only:
+    The plan makes one window pass per series over the observed hours only:
 
     1. the series' first and last tick give its grid's first and last hour;
        observed hours past the last grid hour count nowhere and are dropped;
@@ -131,7 +146,6 @@ def hourly_series(ticks: DataFrame, grid: str = "stepped", fills=None,
     rows are bounded by its time span, not by its tick count.
     """
     fills = {c: (c, "none") for c in columns} if fills is None else dict(fills)
-    stats = hourly_stats(ticks)
     series = Window.partitionBy(*KEYS)
     with_bounds = stats.select(
         *KEYS, "order_date", *columns,

@@ -7,12 +7,11 @@ stored rows by keep-last per hour. Stored hours the new grid lacks survive
 with their old values and ``rkn``.
 
 The stored table is Parquet partitioned by ``exchange`` and ``symbol``. A
-refresh writes the merged rows of the refreshed series to a staging table in
-the shared checkpoint folder first (the merge reads the table it replaces),
-then overwrites only those series' partitions with dynamic partition
-overwrite. Each partition is swapped whole, so readers never see two rows for
-one hour, and a run that stops midway can simply be run again: the merge is
-idempotent for a given ``run_id``.
+refresh replaces only the partitions of the refreshed series, each whole, so
+that no hour has two rows. A run that stops midway can simply be run again:
+the next one first completes what was left (see
+:mod:`tickspark.plans.replacement`), and the merge is idempotent for a given
+``run_id``.
 """
 
 from __future__ import annotations
@@ -22,15 +21,17 @@ from pyspark.sql import functions as F
 
 from tickspark.operators.fill import FILLS
 from tickspark.operators.joins import semi_join_keys
-from tickspark.operators.resample import hourly_series
+from tickspark.operators.resample import fill_hours, hourly_series, hourly_stats
 from tickspark.operators.stored import STORED_COLUMNS, keep_last
+from tickspark.plans.replacement import finish_replacements, replace_partitions
 from tickspark.schemas import HOURLY_PRICE_COLUMNS, STORED_HOURLY
-from tickspark.session import KEYS, shared_dir
+from tickspark.session import KEYS, path_exists, staged
 from tickspark.sources.tables import read_hourly_prices
 
 # How each exchange's stored series fill empty hours.
 EXCHANGE_FILLS = {"bitmex": "zero", "binance": "linear"}
 DEFAULT_BLOCK_HOURS = 1000
+STORE_ORDER = [*KEYS, "order_date"]
 
 
 def resample_hourly(ticks: DataFrame, *, fill: str = "linear", grid: str = "stepped",
@@ -45,7 +46,14 @@ def resample_hourly(ticks: DataFrame, *, fill: str = "linear", grid: str = "step
 def new_hourly_rows(ticks: DataFrame, run_id=None, fills=None,
                     block_hours: int | None = DEFAULT_BLOCK_HOURS,
                     default_fill: str = "linear", keep_observed: bool = False) -> DataFrame:
-    """Refreshed hourly rows for every series in ``ticks``, filled per exchange.
+    """Refreshed hourly rows for every series in ``ticks``; see :func:`filled_rows`."""
+    return filled_rows(hourly_stats(ticks), run_id, fills, block_hours, default_fill, keep_observed)
+
+
+def filled_rows(hours: DataFrame, run_id=None, fills=None,
+                block_hours: int | None = DEFAULT_BLOCK_HOURS,
+                default_fill: str = "linear", keep_observed: bool = False) -> DataFrame:
+    """Refreshed hourly rows from rows of ``hourly_stats``, filled per exchange.
 
     One plan serves all exchanges: every fill variant is expressed and each
     row takes the one of its exchange's policy. ``keep_observed`` also
@@ -56,7 +64,7 @@ def new_hourly_rows(ticks: DataFrame, run_id=None, fills=None,
     for c in HOURLY_PRICE_COLUMNS:
         for policy in FILLS:
             variants[f"_{policy}_{c}"] = (c, policy)
-    rows = hourly_series(ticks, "stepped", variants, block_hours)
+    rows = fill_hours(hours, "stepped", variants, block_hours)
 
     def by_policy(c):
         expr = None
@@ -97,62 +105,46 @@ class HourlyStore:
         self.path = path
 
     def exists(self) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], STORED_HOURLY)
         return read_hourly_prices(self.spark, self.path)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` to a new staging table in the shared folder and read it back.
-
-        This cuts the lineage: later steps read the written rows instead of
-        recomputing them, and a lost executor cannot force a recomputation
-        from partitions that were overwritten meanwhile.
-        """
-        staging = shared_dir(self.spark, "hourly-staging")
-        rows.select(*STORED_COLUMNS).write.mode("overwrite").parquet(staging)
-        return read_hourly_prices(self.spark, staging)
-
-    def replace_series(self, rows: DataFrame, reads_table: bool = True) -> None:
-        """Overwrite the partitions of the series present in ``rows``, nothing else.
-
-        ``rows`` derived from this table (``reads_table``) are staged first,
-        since a job may not read the partitions it overwrites. Rows are
-        clustered by series before writing so that each partition folder gets
-        one file per refresh.
-        """
-        staged = self.stage(rows) if reads_table else rows
-        (staged.repartition(*KEYS).sortWithinPartitions(*KEYS, "order_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*KEYS).parquet(self.path))
+    def recover(self) -> None:
+        """Complete a replacement that an earlier run left unfinished."""
+        finish_replacements(self.spark, self.path, KEYS, STORE_ORDER)
+
+    def replace_series(self, rows: DataFrame) -> None:
+        """Overwrite the partitions of the series present in ``rows``, nothing else."""
+        replace_partitions(self.spark, self.path, rows.select(*STORED_COLUMNS), KEYS, STORE_ORDER)
+
+    def merge(self, new_rows: DataFrame) -> None:
+        """Merge new rows into their series; all other series keep their files."""
+        self.recover()
+        with staged(new_rows.select(*STORED_COLUMNS), "hourly-rows") as rows:
+            stored = semi_join_keys(self.read(), rows.select(*KEYS))
+            self.replace_series(merge_hourly(stored, rows))
 
     def compact(self, source: DataFrame | None = None) -> None:
         """Rewrite the table (or import ``source``) with one row per hour."""
-        rows = self.read() if source is None else source
-        self.replace_series(keep_last(rows), reads_table=source is None)
+        self.recover()
+        self.replace_series(keep_last(self.read() if source is None else source))
 
 
 def refresh_hourly(store: HourlyStore, ticks: DataFrame, run_id: int,
                    only_series: DataFrame | None = None, fills=None,
-                   block_hours: int | None = DEFAULT_BLOCK_HOURS) -> DataFrame:
+                   block_hours: int | None = DEFAULT_BLOCK_HOURS) -> None:
     """Recompute the series with ticks (or the listed ones) and merge them in.
 
     ``ticks`` are prepared ticks (see :func:`tickspark.operators.resample.prepare_ticks`).
     ``only_series`` restricts the refresh to a key list; series outside it keep
-    their stored partitions untouched. Returns the new rows that were merged.
+    their stored partitions untouched.
     """
     if only_series is not None:
         ticks = semi_join_keys(ticks, only_series)
-    new_rows = store.stage(new_hourly_rows(ticks, run_id, fills, block_hours))
-    touched = new_rows.select(*KEYS).distinct()
-    stored = semi_join_keys(store.read(), touched)
-    store.replace_series(merge_hourly(stored, new_rows))
-    return new_rows
+    store.merge(new_hourly_rows(ticks, run_id, fills, block_hours))
 
 
 def refreshed_table(stored: DataFrame, ticks: DataFrame, run_id: int,

@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 KEYS = ["exchange", "symbol"]
 
@@ -57,6 +59,39 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as its object."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    fs, hpath = hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
+@contextmanager
+def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``rows`` written to a new table in the shared folder and read back.
+
+    Later steps read the written rows instead of computing them again, so a
+    lost executor cannot change them. The table is removed at the end.
+    """
+    spark = rows.sparkSession
+    path = shared_dir(spark, name)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        remove_made(spark, path)
+
+
 def table_path(root: str, table: str) -> str:
     """Path of one Parquet table below a data folder."""
     return os.path.join(root, f"{table}.parquet")

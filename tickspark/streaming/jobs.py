@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tickspark.functions import clean_price, floor_hour
 from tickspark.operators.joins import semi_join_keys
 from tickspark.operators.quality import validate_ticks
-from tickspark.operators.resample import prepare_ticks
-from tickspark.plans.ingest import ingest_polls, path_exists
-from tickspark.plans.refresh import HourlyStore, next_run_id, refresh_hourly
+from tickspark.operators.resample import hourly_stats, prepare_ticks
+from tickspark.plans.ingest import ingest_polls
+from tickspark.plans.refresh import HourlyStore, filled_rows, next_run_id
+from tickspark.plans.replacement import finish_replacements, replace_partitions
 from tickspark.schemas import HOURLY_PRICE_COLUMNS, LANDED_POLLS, PRICE_COLUMNS, RAW_TICKS
-from tickspark.session import KEYS, prepare_session, shared_dir
-from tickspark.sources.tables import read_raw_ticks
+from tickspark.session import KEYS, path_exists, prepare_session, staged
 from tickspark.streaming.sources import read_stream, start
 
 HOURLY_MEANS_COLUMNS = [*KEYS, "order_date", *HOURLY_PRICE_COLUMNS, "n_ticks"]
@@ -63,35 +63,21 @@ def validation_stream(spark: SparkSession, ticks_path: str, clean_table: str, qu
     return start(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger), handle, checkpoint, **trigger)
 
 
-def _upsert(spark: SparkSession, table: str, updates: DataFrame, key_columns, columns,
-            partition_columns=KEYS) -> None:
-    """Replace rows of ``updates``' keys in a table partitioned by ``partition_columns``.
+def _upsert(table: str, updates: DataFrame, key_columns, partition_columns=KEYS) -> None:
+    """Replace the rows of ``updates``' keys in a table partitioned by ``partition_columns``.
 
-    Only the partitions present in ``updates`` are read and rewritten
-    (dynamic partition overwrite); rows of other keys in them are kept.
+    Only the partitions present in ``updates`` are read and rewritten; rows of
+    other keys in them are kept. A stopped batch is completed first.
     """
-    parts = list(partition_columns)
-    staged = store_stage(spark, updates.select(*columns, *[c for c in parts if c not in columns]))
-    if path_exists(spark, table):
-        current = spark.read.schema(staged.schema).parquet(table).select(*staged.columns)
-        current = semi_join_keys(current, staged.select(*parts).distinct(), parts)
-        kept = current.join(staged.select(*key_columns), list(key_columns), "left_anti")
-        merged = store_stage(spark, kept.unionByName(staged))
-    else:
-        merged = staged
-    # Range partitioning by folder and key splits a large folder (a day of
-    # every series) over several write tasks and keeps small folders together.
+    spark, parts = updates.sparkSession, list(partition_columns)
     ordering = list(dict.fromkeys([*parts, *key_columns]))
-    (merged.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(table))
-
-
-def store_stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Write rows to a new table in the shared folder and read them back."""
-    path = shared_dir(spark, "stream-staging")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    finish_replacements(spark, table, parts, ordering)
+    rows = updates
+    if path_exists(spark, table):
+        current = spark.read.schema(updates.schema).parquet(table).select(*updates.columns)
+        current = semi_join_keys(current, updates.select(*parts), parts)
+        rows = current.join(updates.select(*key_columns), list(key_columns), "left_anti").unionByName(updates)
+    replace_partitions(spark, table, rows, parts, ordering)
 
 
 def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpoint: str,
@@ -114,7 +100,8 @@ def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpo
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert(batch.sparkSession, table, batch, KEYS, LATEST_COLUMNS, partition_columns=["exchange"])
+        with staged(batch.select(*LATEST_COLUMNS), "latest-ticks") as changed:
+            _upsert(table, changed, KEYS, partition_columns=["exchange"])
 
     return start(latest, handle, checkpoint, output_mode="update", **trigger)
 
@@ -138,43 +125,35 @@ def hourly_means_stream(spark: SparkSession, ticks_path: str, table: str, checkp
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("day", F.col("order_date").cast("date"))
-        _upsert(batch.sparkSession, table, dated, [*KEYS, "order_date"], HOURLY_MEANS_COLUMNS,
-                partition_columns=["day"])
+        dated = batch.select(*HOURLY_MEANS_COLUMNS, F.col("order_date").cast("date").alias("day"))
+        with staged(dated, "hourly-means") as changed:
+            _upsert(table, changed, [*KEYS, "order_date"], partition_columns=["day"])
 
     return start(means, handle, checkpoint, output_mode="update", **trigger)
 
 
-def hourly_refresh_stream(spark: SparkSession, ticks_path: str, store_path: str, history: str | None,
+def hourly_refresh_stream(spark: SparkSession, ticks_path: str, store_path: str, hours: str,
                           checkpoint: str, max_files_per_trigger: int | None = None, **trigger):
     """Keep the stored hourly table current, recomputing only series in each batch.
 
-    The series a micro-batch touches are recomputed from all their ticks and
-    merged into the store with a run id above all earlier ones (derived from
-    the batch id, so a replayed batch writes the same rows again).
-
-    With ``history``, each batch's ticks are kept there (partitioned by
-    series and batch, overwritten per batch so a replay adds nothing) and
-    "all their ticks" means the ticks processed so far. Without it, the tick
-    source itself is read for the touched series, pruned to their partitions
-    when the source is partitioned by series: no second copy of the ticks,
-    and a series may already see ticks of files the stream has not reached.
+    A streaming aggregate keeps the means and the first and last tick of every
+    series and hour; the hours that a batch changed replace their rows in the
+    table ``hours``. The series they belong to are filled anew from that table,
+    never from their ticks, and merged into the store with a run id above all
+    earlier ones. A replayed batch writes the same rows again.
     """
     prepare_session(spark)
     store = HourlyStore(spark, store_path)
-    base_run = next_run_id(store.read()) - 1
+    store.recover()
+    base_run = next_run_id(store.read())
+    stats = hourly_stats(prepare_ticks(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        touched = batch.select(*KEYS).distinct()
-        if history is not None:
-            rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*KEYS, "batch_id").parquet(history))
-            past = s.read.schema(RAW_TICKS).parquet(history).select(*RAW_TICKS.fieldNames())
-        else:
-            past = read_raw_ticks(s, ticks_path)
-        ticks = prepare_ticks(semi_join_keys(past, touched))
-        refresh_hourly(HourlyStore(s, store_path), ticks, base_run + batch_id + 1)
+        with staged(batch, "changed-hours") as changed:
+            _upsert(hours, changed, [*KEYS, "order_date"])
+            observed = s.read.schema(changed.schema).parquet(hours).select(*changed.columns)
+            touched = semi_join_keys(observed, changed.select(*KEYS))
+            HourlyStore(s, store_path).merge(filled_rows(touched, base_run + batch_id))
 
-    return start(read_stream(spark, ticks_path, RAW_TICKS, max_files_per_trigger), handle, checkpoint, **trigger)
+    return start(stats, handle, checkpoint, output_mode="update", **trigger)
