@@ -5,6 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from tickspark.jobs.polls import poll_trade_age_by_series
+from tickspark.jobs.refresh import hourly_gap_report
 from tickspark.operators.resample import hour_grid, prepare_ticks
 from tickspark.plans.ingest import import_raw_ticks
 from tickspark.plans.refresh import new_hourly_rows, resample_hourly
@@ -44,6 +46,14 @@ def test_refresh_rows_plan(spark, data_dir):
     assert "BroadcastExchange" not in p and "SortMergeJoin" not in p
 
 
+def test_reports_read_their_table_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    for report in (hourly_gap_report, poll_trade_age_by_series):
+        p = plan(report(spark, root))
+        assert p.count("FileScan parquet") == 1
+        assert "Join" not in p
+
+
 def test_poll_parsing_plan(spark, data_dir):
     polls = read_landed_polls(spark, os.path.join(data_dir, "sf0.01", "landed_polls.parquet"))
     p = plan(landed.poll_ticks(polls))

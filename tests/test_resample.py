@@ -1,12 +1,12 @@
 """Resampling and fill: the worked cases, loaded together as separate series."""
 
+import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
 
-from tests.helpers import at, rows_by_series, ticks_frame
-from tickspark.operators.fill import linear_fill
+from tests.helpers import DAY, at, rows_by_series, ticks_frame
 from tickspark.operators.resample import hourly_with_gaps, prepare_ticks
 from tickspark.plans.refresh import resample_hourly
 
@@ -91,25 +91,17 @@ def test_empty_input_keeps_schema(spark):
 def test_linear_fill_equals_pandas_interpolate(spark):
     """Independent check: pandas linear interpolation (forward direction)."""
     rng = np.random.default_rng(7)
-    frames = []
+    ticks, want = [], {}
     for s in range(12):
         n = int(rng.integers(1, 60))
         values = rng.normal(100, 5, n)
         values[rng.random(n) < 0.5] = np.nan
-        frames.append(pd.DataFrame({"exchange": "binance", "symbol": f"S{s}", "rkn": np.arange(1, n + 1),
-                                    "lastprice": values}))
-    pdf = pd.concat(frames, ignore_index=True)
-    sdf = spark.createDataFrame(
-        [(r.exchange, r.symbol, int(r.rkn), None if np.isnan(r.lastprice) else float(r.lastprice))
-         for r in pdf.itertuples()],
-        "exchange string, symbol string, rkn bigint, lastprice double",
-    )
-    got = linear_fill(sdf, columns=["lastprice"], block_hours=None).toPandas()
-    got = got.sort_values(["symbol", "rkn"]).reset_index(drop=True)
-    want = pdf.sort_values(["symbol", "rkn"]).reset_index(drop=True)
-    want["lastprice"] = want.groupby("symbol")["lastprice"].transform(lambda s: s.interpolate())
-    assert np.allclose(got["lastprice"].to_numpy(dtype=float), want["lastprice"].to_numpy(dtype=float),
-                       equal_nan=True, rtol=1e-12, atol=1e-9)
+        ticks += [("binance", f"S{s}", DAY + dt.timedelta(hours=i), 1.0, 1.0, float(v)) for i, v in enumerate(values)]
+        want[f"S{s}"] = pd.Series(values).interpolate().to_numpy()
+    got = rows_by_series(resample_hourly(prepare_ticks(ticks_frame(spark, ticks)), fill="linear", block_hours=None))
+    assert got.keys() == want.keys()
+    for name, values in want.items():
+        assert np.allclose(np.array(got[name], dtype=float), values, equal_nan=True, rtol=1e-12, atol=1e-9)
 
 
 def test_properties_on_table(spark, data_dir):
@@ -123,7 +115,7 @@ def test_properties_on_table(spark, data_dir):
     raw = read_raw_ticks(spark, os.path.join(data_dir, "sf0.01", "raw_ticks.parquet"))
     ticks = prepare_ticks(raw)
     gaps = hourly_with_gaps(ticks)
-    filled = linear_fill(gaps, block_hours=None)
+    filled = resample_hourly(ticks, fill="linear", block_hours=None)
     per_series = filled.groupBy("exchange", "symbol").agg(
         F.count("*").alias("n"), F.min("rkn").alias("lo"), F.max("rkn").alias("hi"),
         F.countDistinct("order_date").alias("hours"),
@@ -133,7 +125,7 @@ def test_properties_on_table(spark, data_dir):
     joined = gaps.alias("g").join(filled.alias("f"), ["exchange", "symbol", "order_date"])
     assert joined.where(F.col("g.lastprice").isNotNull() & (F.col("g.lastprice") != F.col("f.lastprice"))).count() == 0
     # Shuffling the input changes nothing.
-    again = linear_fill(hourly_with_gaps(prepare_ticks(raw.repartition(13))), block_hours=None)
+    again = resample_hourly(prepare_ticks(raw.repartition(13)), fill="linear", block_hours=None)
     diff = filled.alias("a").join(again.alias("b"), ["exchange", "symbol", "order_date"]).where(
         ~F.col("a.lastprice").eqNullSafe(F.col("b.lastprice"))
         & (F.abs(F.col("a.lastprice") - F.col("b.lastprice")) > 1e-9 * F.abs(F.col("a.lastprice")))

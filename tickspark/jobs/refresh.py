@@ -19,10 +19,10 @@ from tickspark.jobs import hourly as hourly_jobs
 from tickspark.jobs import polls as poll_jobs
 from tickspark.operators.audit import gap_report, stored_vs_new
 from tickspark.operators.forecast import next_hour_forecast
-from tickspark.operators.resample import hourly_means, prepare_ticks
+from tickspark.operators.resample import count_off_grid, hourly_means, hourly_stats, prepare_ticks
 from tickspark.operators.stored import keep_last
 from tickspark.plans.ingest import ingest_polls
-from tickspark.plans.refresh import HourlyStore, new_hourly_rows, next_run_id, refresh_hourly
+from tickspark.plans.refresh import HourlyStore, filled_rows, new_hourly_rows, next_run_id, refresh_hourly
 from tickspark.session import KEYS, shared_dir
 from tickspark.sources.tables import read_raw_ticks
 
@@ -88,8 +88,9 @@ def stored_vs_recomputed_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Per series: empty grid hours, NULLs after filling, and the lost last hour."""
-    t = common.ticks(spark, root)
-    return gap_report(t, new_hourly_rows(t, keep_observed=True))
+    hours = count_off_grid(hourly_stats(common.ticks(spark, root)))
+    shown = {"observed_lastprice": "lastprice", "ticks_off_grid": "ticks_off_grid"}
+    return gap_report(filled_rows(hours, unfilled=shown))
 
 
 _NEW_ROWS = (

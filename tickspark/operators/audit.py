@@ -5,40 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions import floor_hour
-from tickspark.operators.resample import grid_hours, hourly_stats, series_bounds
 from tickspark.schemas import HOURLY_PRICE_COLUMNS
 from tickspark.session import KEYS
 
 
-def gap_report(ticks: DataFrame, filled: DataFrame) -> DataFrame:
+def gap_report(filled: DataFrame) -> DataFrame:
     """Per series: grid length, empty hours, NULLs left by filling, lost last hour.
 
-    ``filled`` are new hourly rows with ``observed_lastprice`` (see
-    :func:`tickspark.plans.refresh.new_hourly_rows` with ``keep_observed``).
+    ``filled`` are new hourly rows with the hour's unfilled mean as
+    ``observed_lastprice`` and the series' ``ticks_off_grid`` in observed hours.
     Only the last tick's hour can fall off a stepped grid, so ticks off the
     grid are that hour's ticks when it is lost.
     """
-    grid = filled.groupBy(*KEYS).agg(
+    off_grid = F.max("ticks_off_grid").cast("bigint")
+    return filled.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("grid_hours"),
-        F.sum(F.when(F.col("observed_lastprice").isNull(), 1).otherwise(0)).cast("bigint").alias("empty_hours"),
-        F.sum(F.when(F.col("lastprice").isNull(), 1).otherwise(0)).cast("bigint").alias("null_after_fill"),
-    )
-    stats = hourly_stats(ticks)
-    bounds = series_bounds(ticks).select(
-        *KEYS, "last_tick",
-        F.timestamp_add("HOUR", grid_hours(F.col("first_tick"), F.col("last_tick")) - 1, F.col("first_tick"))
-        .alias("last_step"),
-    )
-    lost = floor_hour("last_step") < floor_hour("last_tick")
-    per_series = bounds.select(*KEYS, lost.alias("lost_last_hour"), floor_hour("last_tick").alias("last_hour"))
-    last_hour_ticks = stats.select(*KEYS, F.col("order_date").alias("last_hour"), "n_ticks")
-    off = per_series.join(last_hour_ticks, [*KEYS, "last_hour"], "left").select(
-        *KEYS, "lost_last_hour",
-        F.when(F.col("lost_last_hour"), F.col("n_ticks")).otherwise(F.lit(0)).cast("bigint").alias("ticks_off_grid"),
-    )
-    return grid.join(off, KEYS).select(
-        *KEYS, "grid_hours", "empty_hours", "null_after_fill", "lost_last_hour", "ticks_off_grid"
+        F.count_if(F.col("observed_lastprice").isNull()).alias("empty_hours"),
+        F.count_if(F.col("lastprice").isNull()).alias("null_after_fill"),
+        (off_grid > 0).alias("lost_last_hour"),
+        off_grid.alias("ticks_off_grid"),
     )
 
 

@@ -24,6 +24,7 @@ from tickspark.schemas import HOURLY_PRICE_COLUMNS, PRICE_COLUMNS
 from tickspark.session import KEYS
 
 GRIDS = ("stepped", "full")
+FILLS = ("none", "zero", "linear")
 # Grid positions that one row stands for while they are dealt to tasks.
 GRID_BLOCK = 1000
 
@@ -114,6 +115,14 @@ def _end_hour(first_tick, last_tick, grid: str):
     raise ValueError(f"grid must be one of {GRIDS}, not {grid!r}")
 
 
+def count_off_grid(stats: DataFrame, grid: str = "stepped") -> DataFrame:
+    """Rows of :func:`hourly_stats` with ``ticks_off_grid``: the ticks of their series past its grid's end."""
+    series = Window.partitionBy(*KEYS)
+    end_hour = _end_hour(F.min("first_tick").over(series), F.max("last_tick").over(series), grid)
+    off = F.when(F.col("order_date") > F.col("_end"), F.col("n_ticks")).otherwise(F.lit(0))
+    return stats.withColumn("_end", end_hour).withColumn("ticks_off_grid", F.sum(off).over(series)).drop("_end")
+
+
 def hourly_series(ticks: DataFrame, grid: str = "stepped", fills=None,
                   block_hours: int | None = 1000) -> DataFrame:
     """Hourly grid rows per series from its ticks; see :func:`fill_hours`."""

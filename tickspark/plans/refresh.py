@@ -19,9 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.operators.fill import FILLS
 from tickspark.operators.joins import semi_join_keys
-from tickspark.operators.resample import fill_hours, hourly_series, hourly_stats
+from tickspark.operators.resample import FILLS, fill_hours, hourly_series, hourly_stats
 from tickspark.operators.stored import STORED_COLUMNS, keep_last
 from tickspark.plans.replacement import finish_replacements, replace_partitions
 from tickspark.schemas import HOURLY_PRICE_COLUMNS, STORED_HOURLY
@@ -45,26 +44,29 @@ def resample_hourly(ticks: DataFrame, *, fill: str = "linear", grid: str = "step
 
 def new_hourly_rows(ticks: DataFrame, run_id=None, fills=None,
                     block_hours: int | None = DEFAULT_BLOCK_HOURS,
-                    default_fill: str = "linear", keep_observed: bool = False) -> DataFrame:
+                    default_fill: str = "linear") -> DataFrame:
     """Refreshed hourly rows for every series in ``ticks``; see :func:`filled_rows`."""
-    return filled_rows(hourly_stats(ticks), run_id, fills, block_hours, default_fill, keep_observed)
+    return filled_rows(hourly_stats(ticks), run_id, fills, block_hours, default_fill)
 
 
 def filled_rows(hours: DataFrame, run_id=None, fills=None,
                 block_hours: int | None = DEFAULT_BLOCK_HOURS,
-                default_fill: str = "linear", keep_observed: bool = False) -> DataFrame:
+                default_fill: str = "linear", unfilled: dict[str, str] | None = None) -> DataFrame:
     """Refreshed hourly rows from rows of ``hourly_stats``, filled per exchange.
 
     One plan serves all exchanges: every fill variant is expressed and each
-    row takes the one of its exchange's policy. ``keep_observed`` also
-    returns the unfilled means as ``observed_<column>``.
+    row takes the one of its exchange's policy. ``unfilled`` names further
+    output columns and the columns of ``hours`` they show, NULL in empty hours.
     """
     policies = dict(EXCHANGE_FILLS if fills is None else fills)
     variants = {}
     for c in HOURLY_PRICE_COLUMNS:
         for policy in FILLS:
             variants[f"_{policy}_{c}"] = (c, policy)
-    rows = fill_hours(hours, "stepped", variants, block_hours)
+    unfilled = unfilled or {}
+    variants |= {name: (c, "none") for name, c in unfilled.items()}
+    rows = fill_hours(hours, "stepped", variants, block_hours,
+                      columns=list(dict.fromkeys([*HOURLY_PRICE_COLUMNS, *unfilled.values()])))
 
     def by_policy(c):
         expr = None
@@ -77,9 +79,8 @@ def filled_rows(hours: DataFrame, run_id=None, fills=None,
         fallback = F.col(f"_{default_fill}_{c}")
         return fallback if expr is None else expr.otherwise(fallback)
 
-    observed = [F.col(f"_none_{c}").alias(f"observed_{c}") for c in HOURLY_PRICE_COLUMNS] if keep_observed else []
     out = rows.select(*KEYS, "order_date", *[by_policy(c).alias(c) for c in HOURLY_PRICE_COLUMNS], "rkn",
-                      *observed)
+                      *unfilled)
     if run_id is not None:
         out = out.withColumn("run_id", F.lit(run_id).cast("bigint"))
     return out
