@@ -59,6 +59,22 @@ def test_empty_tables(spark, docs):
     assert encoding.encode(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).count() == 0
 
 
+def test_columns_of_any_name_come_along(spark):
+    """The operators add columns of their own while they work; none may touch those of the table."""
+    names = ["lost_by", "lost_lines", "rewritten", "known_id", "known_of", "text_hash", "known", "found", "match", "line", "written",
+             "row", "own", "part", "start", "row_key", "fingerprint", "component_id", "_first_id", "_id", "_hash", "score", "label", "key"]
+    rows = [(i, f"{LINE}\nMail a{i}@b.example.org {sentence(i, 30)}") for i in range(8)] + [(8, None)]
+    table = spark.createDataFrame(
+        [(*r, *[f"{n}{r[0]}" for n in names]) for r in rows], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    weights = quality.train(spark.createDataFrame([], "key long, text string, label int"))
+    for kept in (lines.drop_repeated_lines(table), surrogates.replace_personal_data(table, "k"), near_copies.keep_one_of_each(table),
+                 sharding.shard_by_bytes(table, 2), quality.keep_good(table, weights)):
+        assert set(table.columns) <= set(kept.columns)
+        found = kept.collect()
+        assert sorted(r["doc_id"] for r in found) == list(range(9))
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in found for n in names)
+
+
 def test_quality_tells_shouting_from_prose(spark):
     """Held-out accuracy; the texts are made up for the test."""
     rows = [(i, sentence(i, 40).upper().replace(" ", "!! ") if i % 3 == 0 else sentence(i, 40), int(i % 3 != 0)) for i in range(300)]

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.tables import Scratch
+from tickspark.llm.tables import Scratch, free_names
 
 _STRIPPED = b" \t\n\v\f\r"
 
@@ -108,6 +108,7 @@ def drop_repeated_lines(
     Columns of ``docs`` named ``n_lines`` or ``n_dropped`` are replaced.
     """
     scratch = Scratch(docs.sparkSession, "lines")
+    id_, lost_, new_ = free_names(docs, "lost_by", "lost_lines", "rewritten")
     keys = scratch.cut(
         line_keys(docs, least_length).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), "keys"
     )
@@ -117,7 +118,7 @@ def drop_repeated_lines(
     shared = runs.lines().where(F.col("n_docs") >= least_docs).select("line", "last_doc")
     lost = (
         keys.join(shared, "line").where("doc_id < last_doc")
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lost"))
+        .groupBy(F.col("doc_id").alias(id_)).agg(F.collect_set("line").alias(lost_))
     )
 
     @F.arrow_udf("text string, n_lines long, n_dropped long")
@@ -135,8 +136,8 @@ def drop_repeated_lines(
         )
 
     # The list of lost lines grows with the corpus, so it is never broadcast.
-    joined = docs.join(scratch.cut(lost, "lost").hint("merge"), docs["doc_id"].cast("long") == F.col("_id"), "left")
-    new = joined.withColumn("_new", rewritten(F.coalesce(docs["text"], F.lit("")).cast("binary"), F.col("_lost")))
+    joined = docs.join(scratch.cut(lost, "lost").hint("merge"), docs["doc_id"].cast("long") == F.col(id_), "left")
+    new = joined.withColumn(new_, rewritten(F.coalesce(docs["text"], F.lit("")).cast("binary"), F.col(lost_)))
     return new.withColumns(
-        {"text": F.col("_new.text"), "n_lines": F.col("_new.n_lines"), "n_dropped": F.col("_new.n_dropped")}
-    ).drop("_id", "_lost", "_new")
+        {part: F.col(new_)[part] for part in ("text", "n_lines", "n_dropped")}
+    ).drop(id_, lost_, new_)

@@ -96,28 +96,29 @@ def shard_by_bytes(docs: DataFrame, shards: int, overhead: int = 0) -> DataFrame
     ``size`` is the number of UTF-8 bytes of ``text`` (null: none) plus
     ``overhead``. Slots count up from 0 without gaps. Every row gets a place,
     repeated rows one each; a null doc_id is an id like any other. Columns of
-    ``docs`` with the new names are replaced. Pass only the columns that are to
+    ``docs`` with the new names are replaced, one named ``text_key`` is left out. Pass only the columns that are to
     move with the rows, beside ``doc_id`` and one of ``text`` or, where the text
     stays behind, ``text_key`` and ``size`` from ``keyed``.
     """
     rows = docs if {"text_key", "size"} <= set(docs.columns) else keyed(docs, overhead)
     scratch = Scratch(docs.sparkSession, "shards")
-    rows = scratch.cut(rows.withColumn("row_key", _key(F.col("doc_id"))), "rows")
+    made = {"size", "text_key", "shard", "slot"}
+    own = [c for c in docs.columns if c.lower() not in made]
+    rows = scratch.cut(  # in a struct, columns of any name can come along
+        rows.select(F.struct(*own).alias("own"), "size", "text_key", _key(F.col("doc_id")).alias("row_key")), "rows"
+    )
     text_key, row_key = F.col("text_key"), F.col("row_key")
     shard = F.lit(0)
     for key, row in splitters(rows, shards):
         shard = shard + F.when((text_key > key) | ((text_key == key) & (row_key >= row)), 1).otherwise(0)
-    placed = rows.withColumn("shard", shard.cast("int")).withColumn("_part", F.pmod(F.hash("doc_id", "row_key"), F.lit(PARTS)))
-    counts = placed.groupBy("shard", "_part").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(  # at most PARTS rows for each shard
-        F.col("shard").alias("_shard"), F.col("_part").alias("_of"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
-    )
-    numbered = placed.withColumn("_row", F.row_number().over(Window.partitionBy("shard", "_part").orderBy("text_key", "row_key")))
-    joined = numbered.join(F.broadcast(starts), (F.col("shard") == F.col("_shard")) & (F.col("_part") == F.col("_of")))
-    return joined.withColumn("slot", (F.col("_start") + F.col("_row") - 1).cast("long")).drop(
-        "text_key", "row_key", "_part", "_shard", "_of", "_start", "_row"
-    )
+    placed = rows.withColumn("shard", shard.cast("int")).withColumn("part", F.pmod(F.hash("own.doc_id", "row_key"), F.lit(PARTS)))
+    counts = placed.groupBy("shard", "part").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))  # at most PARTS rows for each shard
+    numbered = placed.withColumn("row", F.row_number().over(Window.partitionBy("shard", "part").orderBy("text_key", "row_key")))
+    joined = numbered.join(F.broadcast(starts), ["shard", "part"])
+    slot = (F.col("start") + F.col("row") - 1).cast("long")
+    return joined.select(*[F.col("own")[c].alias(c) for c in own], "size", "shard", slot.alias("slot"))
 
 
 def keyed(docs: DataFrame, overhead: int = 0) -> DataFrame:

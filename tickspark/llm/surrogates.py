@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.tables import Scratch
+from tickspark.llm.tables import Scratch, free_names
 
 #: Titles by gender, in the spellings of several languages.
 TITLES = {
@@ -178,6 +178,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
     docs = docs.withColumn("n_replaced", F.lit(0).cast("long"))
+    id_, of_, hash_, known_, found_ = free_names(docs, "known_id", "known_of", "text_hash", "known", "found")
     text = F.col("text")
     has = F.coalesce((text.rlike(_NEEDED) & text.rlike(ENTITY)) | text.rlike(_PATTERNS[-1]), F.lit(False))
     texts = docs.where(has).select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
@@ -189,14 +190,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = named.join(given, ["kind", "value"]).groupBy("match").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("found"))
     spelled = found.select("match", _kind(F.col("match")).alias("kind"), F.col("found.surrogate").alias("found"))
     spelled = scratch.cut(spelled.select("match", _written(F.col("match"), F.col("kind"), F.col("found")).alias("written")), "written")
-    known = matches.join(spelled, "match").groupBy("_id", "_hash").agg(
-        F.map_from_entries(F.collect_list(F.struct("match", "written"))).alias("_known")
+    known = matches.join(spelled, "match").groupBy(F.col("_id").alias(id_), F.col("_hash").alias(of_)).agg(
+        F.map_from_entries(F.collect_list(F.struct("match", "written"))).alias(known_)
     )
 
-    rows = docs.where(has).withColumn("_of", F.xxhash64("text"))
-    joined = rows.join(known, rows["doc_id"].eqNullSafe(known["_id"]) & (rows["_of"] == known["_hash"]))
-    joined = joined.withColumn("_found", F.regexp_extract_all("text", F.lit(ENTITY), 0))
-    known_as = F.transform(F.col("_found"), lambda match: F.col("_known")[match])
+    rows = docs.where(has).withColumn(hash_, F.xxhash64("text"))
+    joined = rows.join(known, rows["doc_id"].eqNullSafe(known[id_]) & (rows[hash_] == known[of_]))
+    joined = joined.withColumn(found_, F.regexp_extract_all("text", F.lit(ENTITY), 0))
+    known_as = F.transform(F.col(found_), lambda match: F.col(known_)[match])
     pieces = F.zip_with(F.split("text", ENTITY, -1), known_as, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    changed = joined.withColumns({"text": F.array_join(pieces, ""), "n_replaced": F.size("_found").cast("long")})
+    changed = joined.withColumns({"text": F.array_join(pieces, ""), "n_replaced": F.size(found_).cast("long")})
     return docs.where(~has).unionByName(changed.select(*docs.columns))

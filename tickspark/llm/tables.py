@@ -22,6 +22,16 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores in front until ``df`` has no column of that name."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
 class Scratch:
     """Tables of one run in a folder of its own below ``spark.checkpoint.dir``.
 
