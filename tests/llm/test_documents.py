@@ -218,6 +218,28 @@ def test_surrogates(spark):
     assert new[4] == rows[3][1] and result.count() == len(rows)
 
 
+def test_names_are_replaced_wherever_the_document_says_them(spark):
+    """All people here are made up for the test."""
+    rows = [
+        (1, "Mrs Anna Berg came. Later Berg left; Anna Berg wrote. BERG'S hat, Bergen."),
+        (2, "Mrs Anna-Lena Berg, Mr JOHN SMITH, Dr. Anna Berg and Frau Dr. O’Neill; John Smith met O'Neill and Lena."),
+        (3, "Anna Berg is not known here, nor is 12 Ocean Dr. The house is."),
+        (4, "Mr J. R. van der Velde wrote to o'velde@mail.example.org; Velde called 017-555-7713."),
+    ]
+    result = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    new = {r["doc_id"]: r["text"] for r in result}
+    first = re.fullmatch(r"Mrs (\w+na) (\w+sten) came\. Later (\w+) left; (\w+ \w+) wrote\. (\w+)'S hat, Bergen\.", new[1])
+    anna, berg = first[1], first[2]
+    assert first[3] == berg and first[4] == f"{anna} {berg}" and first[5] == berg.upper()
+    second = re.fullmatch(r"Mrs (\w+)-(\w+) (\w+), Mr (\w+) (\w+), Dr\. (\w+ \w+) and Frau Dr\. (\w+); (\w+ \w+) met (\w+) and (\w+)\.", new[2])
+    assert (second[1], second[3], second[6]) == (anna, berg, f"{anna} {berg}")
+    assert second[8].upper() == f"{second[4]} {second[5]}" and second[7] == second[9] and second[2] == second[10]
+    assert not re.search("lena|john|smith|neill", new[2], re.I)
+    assert new[3] == rows[2][1]
+    assert re.fullmatch(r"Mr J\. R\. van der (\w+) wrote to \S+@\S+\.example\.com; \1 called [\d-]+\.", new[4])
+    assert {r["doc_id"]: r["n_replaced"] for r in result} == {1: 6, 2: 12, 3: 0, 4: 4}
+
+
 def test_surrogates_of_different_values_differ(spark, workdir):
     from tickspark.llm.tables import Scratch
 

@@ -4,8 +4,10 @@ E-mail addresses, phone numbers, card numbers, IPv4 addresses, secret keys and
 the names after a title are replaced by made-up values of the same kind:
 
 * The same value gets the same surrogate in every document, also where it is
-  written with other separators or in other case (names: first and last name
-  each for itself, so "Mrs Anna Berg" and "Ms Berg" stay one person).
+  written with other separators or in other case (names: each word for itself,
+  so "Mrs Anna Berg" and "Ms Berg" stay one person).
+* A name found after a title is replaced wherever the document says it, with a
+  title or without: "Berg" and "Anna Berg" get the names that "Mrs Anna Berg" got.
 * Different values get different surrogates, and no surrogate is a value that
   occurs in the corpus. Both are checked over all documents; where a candidate
   fails, the next one is tried.
@@ -26,23 +28,37 @@ from pyspark.sql import functions as F
 
 from tickspark.llm.tables import Scratch, free_names
 
-#: Titles by gender, in the spellings of several languages.
+#: Titles by gender, in the spellings of several languages; "given" are those of either.
 TITLES = {
-    "woman": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "госпожа", "г-жа"],
-    "man": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "господин", "г-н"],
+    "woman": ["Mrs", "MRS", "Ms", "Miss", "MISS", "Frau", "FRAU", "Madame", "Mme", "Señora", "Sra", "Dra", "Госпожа", "госпожа", "г-жа"],
+    "man": ["Mr", "MR", "Herrn", "Herr", "HERR", "Monsieur", "Señor", "Sr", "Господин", "господин", "г-н"],
+    "given": ["Mx", "Dr", "DR", "Doctor", "Doktor", "Professor", "Prof", "PROF", "Доктор", "доктор", "Профессор", "профессор"],
 }
+#: Words that start a sentence after an abbreviation ("Ocean Dr. The house") and are no names.
+NO_NAMES = (
+    "The This That These Those There Then They An And As At But By For From He Her His How If In It Its My No Not Of On Or Our She So To We "
+    "What When Where Which Who Why With You Your Der Die Das Ein Eine Er Sie Es Wir Ich Und Aber Im Am El La Los Las Un Una En Y Pero Le Les "
+    "Une Il Elle Nous Vous Et Mais Он Она Они Это Мы Вы Но На По За Из От До"
+).split()
+#: Lower-case words inside names; they stay as they are.
+PARTICLES = "van von der den de del della di da do dos du la le ten ter zu zum bin ibn al el y".split()
 #: Syllables of made-up names, and endings by gender, for each script.
 SYLLABLES = {
     "latin": ["ba", "ce", "di", "fo", "ga", "he", "ji", "ko", "la", "me", "ni", "po", "ra", "se", "ti", "vo"],
     "cyrillic": ["ба", "ве", "ги", "до", "жа", "зе", "ки", "ло", "ма", "не", "пи", "ро", "са", "те", "фи", "хо"],
 }
 ENDINGS = {
-    "latin": {"woman": "na", "man": "ren", "surname": "sten"},
-    "cyrillic": {"woman": "на", "man": "рен", "surname": "стен"},
+    "latin": {"woman": "na", "man": "ren", "given": "lin", "surname": "sten"},
+    "cyrillic": {"woman": "на", "man": "рен", "given": "лин", "surname": "стен"},
 }
 
-_TITLE = {g: r"(?<!\p{L})(?:" + "|".join(t) + r")\.? " for g, t in TITLES.items()}
-_ANY_TITLE = "(?:" + "|".join(_TITLE.values()) + ")"
+_TITLE = {g: r"(?<![\p{L}\p{N}])(?:" + "|".join(t) + r")(?:\.\s{0,2}|\s{1,2})" for g, t in TITLES.items()}
+_ANY_TITLE = r"(?<![\p{L}\p{N}])(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")(?:\.\s{0,2}|\s{1,2})"
+#: One word of a name; hyphens stand between words.
+_WORD = r"(?<![\p{L}\p{M}\p{N}])\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
+_NAME = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)})[ -]){{0,3}}(?!(?:{'|'.join(NO_NAMES)})(?!\p{{L}})){_WORD}(?:-{_WORD})*"
+#: Titles and the up to four names after them.
+TITLED = rf"(?:{_ANY_TITLE})++{_NAME}(?: {_NAME}){{0,3}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _PATTERNS = [
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
@@ -51,10 +67,10 @@ _PATTERNS = [
     r"(?<![\d.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
     r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    _ANY_TITLE + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 ]
+#: All personal data but names.
 ENTITY = "|".join(_PATTERNS)
-#: All but names hold one of these; most texts have none, which is quick to see.
+#: Each holds one of these; most texts have none, which is quick to see.
 _NEEDED = "[0-9@]"
 #: The places between two characters.
 _BETWEEN = r"(?<=.)(?=.)"
@@ -70,7 +86,6 @@ def _kind(match: Column) -> Column:
     n = F.length(_digits(match))
     return (
         F.when(match.contains("@"), "email")
-        .when(match.rlike("^" + _ANY_TITLE), "person")
         .when(match.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), "ip")
         .when(match.rlike(r"^[\d -]+$") & (n >= 13) & (n <= 19), "card")
         .when(match.rlike(r"^[+(\d][\d ().-]+$"), "phone")
@@ -78,17 +93,33 @@ def _kind(match: Column) -> Column:
     )
 
 
-def _values(match: Column) -> Column:
-    """What a match names, as (kind, value) with the value in one spelling."""
-    kind = _kind(match)
-    one = lambda k, v: F.struct(k.alias("kind"), v.alias("value"))
-    names = F.split(F.regexp_replace(match, "^" + _ANY_TITLE, ""), " ")
-    gender = F.when(match.rlike("^" + _TITLE["woman"]), "woman").otherwise("man")
-    value = F.when(kind == "email", F.lower(match)).when(kind.isin("card", "phone"), _digits(match)).otherwise(match)
-    return F.when(
-        kind == "person",
-        F.transform(names, lambda name, i: one(F.when(i == F.size(names) - 1, "surname").otherwise(gender), name)),
-    ).otherwise(F.array(one(kind, value)))
+def _value(match: Column, kind: Column) -> Column:
+    """What a match names, in one spelling."""
+    return F.when(kind == "email", F.lower(match)).when(kind.isin("card", "phone"), _digits(match)).otherwise(match)
+
+
+def _spoken(word: Column) -> Column:
+    """A word of a name in one spelling."""
+    return F.lower(F.translate(word, "’", "'"))
+
+
+def _names(text: Column) -> Column:
+    """The words of all names after titles, as (match, role).
+
+    The role is ``surname``, or for other names the gender that the title tells.
+    """
+
+    def words(phrase: Column) -> Column:
+        titles = F.regexp_extract(phrase, f"^(?:{_ANY_TITLE})+", 0)
+        name = F.substring(phrase, F.length(titles) + 1, F.length(phrase))
+        gender = F.when(titles.rlike(_TITLE["woman"]), "woman").when(titles.rlike(_TITLE["man"]), "man").otherwise("given")
+        found = F.regexp_extract_all(name, F.lit(_WORD), 0)
+        last = F.size(found) - F.size(F.regexp_extract_all(F.substring_index(name, " ", -1), F.lit(_WORD), 0))
+        return F.transform(found, lambda word, i: F.struct(
+            _spoken(word).alias("match"), F.when(i >= last, "surname").otherwise(gender).alias("role")
+        ))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), 0), words))
 
 
 def _remainder(digits: Column) -> Column:
@@ -124,8 +155,8 @@ def _candidate(values: DataFrame, key: str, attempt: int) -> DataFrame:
     def name(script: str) -> Column:
         sounds = F.array(*[F.lit(s) for s in SYLLABLES[script]])
         body = [F.element_at(sounds, at(F.lit(i)) % len(SYLLABLES[script]) + 1) for i in range(3 + attempt)]
-        ending = F.when(kind == "woman", ENDINGS[script]["woman"]).when(kind == "man", ENDINGS[script]["man"])
-        return F.initcap(F.concat(*body, ending.otherwise(ENDINGS[script]["surname"])))
+        endings = F.create_map(*[F.lit(x) for pair in ENDINGS[script].items() for x in pair])
+        return F.concat(*body, endings[kind])
 
     person = F.when(value.rlike(r"^\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
     made = (
@@ -157,47 +188,76 @@ def assign(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 
 
 def _written(match: Column, kind: Column, found: Column) -> Column:
-    """The surrogates ``found`` for the values of a match, in the spelling of the match."""
+    """The surrogate ``found`` for the value of a match, in the spelling of the match."""
     digits = F.array_join(F.transform(F.split(match, _BETWEEN), lambda c, i: F.when(
-        c.rlike("[0-9]"), F.substring(found[0], F.length(_digits(F.substring(match, F.lit(1), i + 1))), F.lit(1))
+        c.rlike("[0-9]"), F.substring(found, F.length(_digits(F.substring(match, F.lit(1), i + 1))), F.lit(1))
     ).otherwise(c)), "")
     return (
-        F.when(kind == "person", F.concat(F.regexp_extract(match, "^" + _ANY_TITLE, 0), F.array_join(found, " ")))
-        .when(kind.isin("card", "phone"), digits)
-        .when((kind == "email") & (F.upper(match) == match), F.upper(found[0]))
-        .otherwise(found[0])
+        F.when(kind.isin("card", "phone"), digits)
+        .when((kind == "email") & (F.upper(match) == match), F.upper(found))
+        .otherwise(found)
     )
 
 
+def _joined(pieces: Column, between: Column) -> Column:
+    """The pieces of a split text with the texts that go between them."""
+    return F.array_join(F.zip_with(pieces, between, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
+
+
+def _renamed(text: Column, known: Column) -> Column:
+    """``text`` with surrogates for the words of names that ``known`` has, in their case."""
+
+    def new(word: Column) -> Column:
+        name = known[_spoken(word)]
+        return F.when(name.isNull(), word).when(F.upper(word) == word, F.upper(name)).otherwise(F.initcap(name))
+
+    return _joined(F.split(text, _WORD, -1), F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), new))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and their number in ``n_replaced``.
 
-    ``key`` is the secret that the surrogates depend on. Null texts stay null.
-    Rows that repeat a doc_id, or have none, are treated each by its own text. A
-    column ``n_replaced`` of ``docs`` is replaced.
+    ``key`` is the secret that the surrogates depend on. Each word of a name
+    counts as one. Null texts stay null. Rows that repeat a doc_id, or have none,
+    are treated each by its own text. A column ``n_replaced`` of ``docs`` is replaced.
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
     docs = docs.withColumn("n_replaced", F.lit(0).cast("long"))
-    id_, of_, hash_, known_, found_ = free_names(docs, "known_id", "known_of", "text_hash", "known", "found")
+    id_, of_, hash_, known_, named_, found_, pieces_ = free_names(
+        docs, "known_id", "known_of", "text_hash", "known", "has_names", "found", "pieces"
+    )
     text = F.col("text")
-    has = F.coalesce((text.rlike(_NEEDED) & text.rlike(ENTITY)) | text.rlike(_PATTERNS[-1]), F.lit(False))
+    has = F.coalesce((text.rlike(_NEEDED) & text.rlike(ENTITY)) | text.rlike(TITLED), F.lit(False))
     texts = docs.where(has).select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text")
-    matches = texts.select("_id", "_hash", F.explode(F.regexp_extract_all("text", F.lit(ENTITY), 0)).alias("match"))
-    matches = scratch.cut(matches.distinct(), "matches")
-    named = matches.select("match").distinct().select("match", F.posexplode(_values(F.col("match"))).alias("place", "of"))
-    named = scratch.cut(named.select("match", "place", "of.*"), "named")
+    others = F.transform(F.regexp_extract_all("text", F.lit(ENTITY), 0), lambda m: F.struct(m.alias("match"), F.lit("").alias("role")))
+    matches = texts.select("_id", "_hash", F.explode(F.concat(others, _names(text))).alias("of")).select("_id", "_hash", "of.*")
+    role = F.col("role")
+    # A document gives each name one role: a first name stays one where it stands alone.
+    told = F.coalesce(F.max(F.when(role.isin("woman", "man"), role)), F.max(F.when(role == "given", role)), F.max(role))
+    matches = scratch.cut(matches.groupBy("_id", "_hash", "match").agg(told.alias("role")), "matches")
+    # After a title of either gender, a first name has the gender that it mostly has elsewhere.
+    genders = matches.where(role.isin("woman", "man")).groupBy("match").agg(F.mode("role", True).alias("gender"))
+    kind = F.when(role == "", _kind(F.col("match"))).when(role == "given", F.coalesce("gender", role)).otherwise(role)
+    named = matches.select("match", "role").distinct().join(genders, "match", "left").select("match", "role", kind.alias("kind"))
+    named = scratch.cut(named.withColumn("value", _value(F.col("match"), F.col("kind"))), "named")
     given = assign(scratch.cut(named.select("kind", "value").distinct(), "values"), key, scratch)
-    found = named.join(given, ["kind", "value"]).groupBy("match").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("found"))
-    spelled = found.select("match", _kind(F.col("match")).alias("kind"), F.col("found.surrogate").alias("found"))
-    spelled = scratch.cut(spelled.select("match", _written(F.col("match"), F.col("kind"), F.col("found")).alias("written")), "written")
-    known = matches.join(spelled, "match").groupBy(F.col("_id").alias(id_), F.col("_hash").alias(of_)).agg(
-        F.map_from_entries(F.collect_list(F.struct("match", "written"))).alias(known_)
+    spelled = named.join(given, ["kind", "value"]).select(
+        "match", "role", _written(F.col("match"), F.col("kind"), F.col("surrogate")).alias("written")
+    )
+    known = matches.join(scratch.cut(spelled, "written"), ["match", "role"]).groupBy(F.col("_id").alias(id_), F.col("_hash").alias(of_)).agg(
+        F.map_from_entries(F.collect_list(F.struct("match", "written"))).alias(known_), F.max(role != "").alias(named_)
     )
 
     rows = docs.where(has).withColumn(hash_, F.xxhash64("text"))
     joined = rows.join(known, rows["doc_id"].eqNullSafe(known[id_]) & (rows[hash_] == known[of_]))
-    joined = joined.withColumn(found_, F.regexp_extract_all("text", F.lit(ENTITY), 0))
-    known_as = F.transform(F.col(found_), lambda match: F.col(known_)[match])
-    pieces = F.zip_with(F.split("text", ENTITY, -1), known_as, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    changed = joined.withColumns({"text": F.array_join(pieces, ""), "n_replaced": F.size(found_).cast("long")})
+    joined = joined.withColumns({found_: F.regexp_extract_all("text", F.lit(ENTITY), 0), pieces_: F.split("text", ENTITY, -1)})
+    names = F.filter(
+        F.flatten(F.transform(pieces_, lambda piece: F.regexp_extract_all(piece, F.lit(_WORD), 0))),
+        lambda word: F.col(known_)[_spoken(word)].isNotNull(),
+    )
+    pieces = F.when(F.col(named_), F.transform(pieces_, lambda piece: _renamed(piece, F.col(known_)))).otherwise(F.col(pieces_))
+    changed = joined.withColumns({
+        "text": _joined(pieces, F.transform(found_, lambda match: F.col(known_)[match])),
+        "n_replaced": (F.size(found_) + F.when(F.col(named_), F.size(names)).otherwise(0)).cast("long"),
+    })
     return docs.where(~has).unionByName(changed.select(*docs.columns))
