@@ -218,6 +218,27 @@ def test_surrogates(spark):
     assert new[4] == rows[3][1] and result.count() == len(rows)
 
 
+def test_surrogates_of_numbers(spark):
+    """All numbers here are made up for the test or published as examples."""
+    values = {
+        "123-45-6789": r"9\d\d-[0-4]\d-\d{4}", "DE89370400440532013000": r"DE\d\d0000\d{14}", "DE89 3704 0044 0532 0130 00": r"DE\d\d 0000( \d{4}){3} \d\d",
+        "GB82 WEST 1234 5698 7654 32": r"GB\d\d XXXX( \d{4}){3} \d\d", "AT61 1904 3002 3457 3201": r"AT\d\d 0000( \d{4}){3}",
+        "3782 822463 10005": r"0\d{3} \d{6} \d{5}", "555 123 4567": r"[01]\d\d \d{3} \d{4}", "2a02:8071:0:0:0:0:0:1f": "2001:db8(:[0-9a-f]{4}){6}",
+        "2A02:8071::1F": "2001:db8(:[0-9a-f]{4}){6}", "fe80::": "2001:db8(:[0-9a-f]{4}){6}",
+    }
+    plain = ["std::list, a::b, 12:30:45", "2024-01-02 100 200 3000", "AB12 CDEF GHIJ", "1,234 567 8901 and 3.123-45-6789"]
+    rows = [*enumerate(f"It is {v} EUR." for v in values), *enumerate(plain, 100)]
+    found = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    new = {v: found[i].removeprefix("It is ").removesuffix(" EUR.") for i, v in enumerate(values)}
+    assert {v: n for v, n in new.items() if n == v or not re.fullmatch(values[v], n)} == {}
+    assert [found[i] for i in range(100, 104)] == plain
+    for value in list(values)[1:5]:
+        account = new[value].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert new["DE89370400440532013000"] == new["DE89 3704 0044 0532 0130 00"].replace(" ", "")
+    assert new["2a02:8071:0:0:0:0:0:1f"] == new["2A02:8071::1F"] != new["fe80::"]
+
+
 def test_names_are_replaced_wherever_the_document_says_them(spark):
     """All people here are made up for the test."""
     rows = [

@@ -1,7 +1,8 @@
 """Surrogates for personal data.
 
-E-mail addresses, phone numbers, card numbers, IPv4 addresses, secret keys and
-the names after a title are replaced by made-up values of the same kind:
+E-mail addresses, phone numbers, card and bank account numbers (IBAN), US social
+security numbers, IP addresses, secret keys and the names after a title are
+replaced by made-up values of the same kind:
 
 * The same value gets the same surrogate in every document, also where it is
   written with other separators or in other case (names: each word for itself,
@@ -11,11 +12,12 @@ the names after a title are replaced by made-up values of the same kind:
 * Different values get different surrogates, and no surrogate is a value that
   occurs in the corpus. Both are checked over all documents; where a candidate
   fails, the next one is tried.
-* A surrogate keeps the separators, length and case of what it replaces; a card
-  number keeps its checksum's remainder, and a name its script and gender.
+* A surrogate keeps the separators, length and case of what it replaces; card and
+  account numbers keep their checksum's remainder, and a name its script and
+  gender. IPv6 addresses are written in full.
 * Surrogates depend on a secret key. They lie where no real ones are: reserved
-  mail domains and addresses, area codes and card numbers that start with a
-  digit never issued.
+  mail domains and addresses, area codes, card and social security numbers that
+  start with a digit never issued. Account numbers have a bank code of zeros or X.
 
 Everything is built from Spark's own functions. Only documents with a match move
 in a shuffle.
@@ -59,27 +61,54 @@ _WORD = r"(?<![\p{L}\p{M}\p{N}])\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
 _NAME = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)})[ -]){{0,3}}(?!(?:{'|'.join(NO_NAMES)})(?!\p{{L}})){_WORD}(?:-{_WORD})*"
 #: Titles and the up to four names after them.
 TITLED = rf"(?:{_ANY_TITLE})++{_NAME}(?: {_NAME}){{0,3}}"
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "(?:" + "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?:[ -]?[0-9A-Z]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
+) + ")"
+_SSN = r"\d{3}(?:-\d\d-|\x20\d\d\x20)\d{4}"
+_GROUP = "[0-9A-Fa-f]{1,4}"
+#: In full, or shortened by "::" where it starts like an address of one machine.
+_IPV6 = (
+    rf"(?:(?:{_GROUP}:){{7}}{_GROUP}"
+    rf"|(?=(?:[23][0-9A-Fa-f]{{3}}|[Ff][CcDd][0-9A-Fa-f]{{2}}|[Ff][Ee][89ABab][0-9A-Fa-f]):){_GROUP}(?::{_GROUP}){{0,6}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)"
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _PATTERNS = [
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     r"(?<![\p{L}\p{N}])(?=[\w-]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,})(?![\p{L}\p{N}])",
+    rf"(?<![\p{{L}}\p{{N}}]){_IBAN}(?![\p{{L}}\p{{N}}])",
+    rf"(?<![\p{{L}}\p{{N}}:.]){_IPV6}(?![\p{{L}}\p{{N}}:]|\.\d)",
     r"(?<![\d.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    r"(?<![\d.-])\d{4}([ -])\d{6}\1\d{4,5}(?!\d)",
+    rf"(?<![\p{{L}}\p{{N}}.+-]){_SSN}(?![\p{{L}}\p{{N}}]|[.-]\d)",
     r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\p{L}\p{N}+.,])(?:\+?1 )?[2-9]\d\d \d{3}[ -]\d{4}(?![\p{L}\p{N}]|[.,]\d)",
     r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
 ]
 #: All personal data but names.
 ENTITY = "|".join(_PATTERNS)
 #: Each holds one of these; most texts have none, which is quick to see.
-_NEEDED = "[0-9@]"
+_NEEDED = "[0-9@]|::"
 #: The places between two characters.
 _BETWEEN = r"(?<=.)(?=.)"
 #: Candidates tried for one value before the operator gives up.
 ATTEMPTS = 30
 
 
+#: Kinds that are written with separators, which do not count.
+_SPACED = ("card", "phone", "iban", "ssn")
+
+
 def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, r"\D", "")
+    """Digits, and the capitals of account numbers."""
+    return F.regexp_replace(value, "[^0-9A-Z]", "")
 
 
 def _kind(match: Column) -> Column:
@@ -87,6 +116,9 @@ def _kind(match: Column) -> Column:
     return (
         F.when(match.contains("@"), "email")
         .when(match.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), "ip")
+        .when(match.rlike(f"^{_IPV6}$"), "ipv6")
+        .when(match.rlike(f"^{_IBAN}$"), "iban")
+        .when(match.rlike(f"^{_SSN}$"), "ssn")
         .when(match.rlike(r"^[\d -]+$") & (n >= 13) & (n <= 19), "card")
         .when(match.rlike(r"^[+(\d][\d ().-]+$"), "phone")
         .otherwise("secret")
@@ -95,7 +127,15 @@ def _kind(match: Column) -> Column:
 
 def _value(match: Column, kind: Column) -> Column:
     """What a match names, in one spelling."""
-    return F.when(kind == "email", F.lower(match)).when(kind.isin("card", "phone"), _digits(match)).otherwise(match)
+    halves = F.split(F.lower(match), "::", -1)
+    groups = lambda half: F.filter(F.split(half, ":"), lambda g: g != "")
+    left, right = groups(halves[0]), F.coalesce(groups(F.get(halves, F.lit(1))), F.array().cast("array<string>"))
+    full = F.concat(left, F.array_repeat(F.lit("0"), 8 - F.size(left) - F.size(right)), right)
+    address = F.array_join(F.transform(full, lambda g: F.regexp_replace(g, "^0+(?=.)", "")), ":")
+    return (
+        F.when(kind == "email", F.lower(match)).when(kind.isin(*_SPACED), _digits(match))
+        .when(kind == "ipv6", address).otherwise(match)
+    )
 
 
 def _spoken(word: Column) -> Column:
@@ -129,6 +169,14 @@ def _remainder(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda a, b: a + b) % 10
 
 
+def _remainder_97(account: Column) -> Column:
+    """Remainder of an account number's checksum, letters read as 10 to 35."""
+    turned = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(turned, _BETWEEN), F.lit(0), lambda rest, c: (
+        F.when(c.rlike("[0-9]"), rest * 10 + c.try_cast("int")).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    ))
+
+
 def _candidate(values: DataFrame, key: str, attempt: int) -> DataFrame:
     """``kind``, ``value`` and a made-up ``surrogate``, another one for each attempt."""
     said = F.concat_ws("|", F.lit(key), "kind", "value", F.lit(str(attempt)))
@@ -149,6 +197,12 @@ def _candidate(values: DataFrame, key: str, attempt: int) -> DataFrame:
     phone = F.concat(F.substring(value, F.lit(1), home), pick("01", F.lit(90)), F.substring(text, home + 2, F.length(value)))
     card = F.concat(F.lit("0"), F.substring(text, F.lit(2), F.length(value) - 2))
     check = F.pmod(_remainder(value) - _remainder(F.concat(card, F.lit("0"))), F.lit(10)).cast("string")
+    social = F.concat(F.lit("9"), F.substring(text, 2, 2), pick("01234", F.lit(90)), F.substring(text, 5, 5))
+    bank = F.translate(F.regexp_replace(F.substring(value, 5, 4), "[A-Z]", "X"), "123456789", "0" * 9)
+    country, account = F.substring(value, 1, 2), F.concat(bank, F.substring(text, F.lit(9), F.length(value)))
+    checked = F.pmod(_remainder_97(value) - _remainder_97(F.concat(country, F.lit("00"), account)), F.lit(97))
+    iban = F.concat(country, F.lpad((checked + F.when(checked < 2, 97).otherwise(0)).cast("string"), 2, "0"), account)
+    machine = F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(stream, 4 * i + 1, 4)) for i in range(6)])
     prefix = F.regexp_extract(value, "^(AKIA|gh[a-z]_|sk-)", 1)
     secret = F.concat(prefix, F.substring(shaped(~value.rlike("[g-zG-Z]")), F.length(prefix) + 1, F.length(value)))
 
@@ -161,7 +215,8 @@ def _candidate(values: DataFrame, key: str, attempt: int) -> DataFrame:
     person = F.when(value.rlike(r"^\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
     made = (
         F.when(kind == "email", mail).when(kind == "ip", address).when(kind == "phone", phone)
-        .when(kind == "card", F.concat(card, check)).when(kind == "secret", secret).otherwise(person)
+        .when(kind == "card", F.concat(card, check)).when(kind == "secret", secret)
+        .when(kind == "ssn", social).when(kind == "iban", iban).when(kind == "ipv6", machine).otherwise(person)
     )
     return drawn.select("kind", "value", made.alias("surrogate"))
 
@@ -190,10 +245,10 @@ def assign(values: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 def _written(match: Column, kind: Column, found: Column) -> Column:
     """The surrogate ``found`` for the value of a match, in the spelling of the match."""
     digits = F.array_join(F.transform(F.split(match, _BETWEEN), lambda c, i: F.when(
-        c.rlike("[0-9]"), F.substring(found, F.length(_digits(F.substring(match, F.lit(1), i + 1))), F.lit(1))
+        c.rlike("[0-9A-Z]"), F.substring(found, F.length(_digits(F.substring(match, F.lit(1), i + 1))), F.lit(1))
     ).otherwise(c)), "")
     return (
-        F.when(kind.isin("card", "phone"), digits)
+        F.when(kind.isin(*_SPACED), digits)
         .when((kind == "email") & (F.upper(match) == match), F.upper(found))
         .otherwise(found)
     )
