@@ -4,9 +4,10 @@ A run is a table of line hashes, sorted by hash, with the number of documents
 that hold the line and the largest of their ids. Each batch of documents adds
 one run of the lowest level. Once a level has ``fan_in`` runs, they are merged
 into one run of the next level, so that a line is rewritten a logarithmic number
-of times however many batches come. A line of a document is then decided by an
-anti-join with the runs: it goes if enough documents hold it and another one
-keeps it.
+of times however many batches come. Batches are not compared with the runs: merging
+adds up the counts of a line that several runs hold. A line of a document is then
+decided by a join with the merged runs: it goes if enough documents hold it and
+another one keeps it.
 
 Only hashes and ids are shuffled to count lines. Texts move once, to meet the
 list of the lines they lose.
@@ -64,7 +65,7 @@ class LineRuns:
         self._made = 0
 
     def add(self, keys: DataFrame) -> None:
-        """Add the lines of a batch of documents (``doc_id``, ``line``) that no earlier batch holds."""
+        """Add the lines of a batch of documents (``doc_id``, ``line``); no earlier batch holds any of them."""
         once = keys.distinct()  # a document can have several rows
         self._write(0, once.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")))
 
