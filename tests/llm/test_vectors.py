@@ -28,6 +28,12 @@ def test_recall_against_all_pairs(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _ in odd)
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i % 2)] + [0.0] * (i // 4)) for i in range(12)] + [(20, [1.0] * 9)]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == {i: (1, i - i % 4 + i % 2) for i in range(12)} | {20: (0, 20)}
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).first()["component_id"] == 1
 

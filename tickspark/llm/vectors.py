@@ -16,6 +16,7 @@ vector, never the pairs themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -86,36 +87,14 @@ def linked_in_cells(rows: np.ndarray, units: np.ndarray, nearest: np.ndarray, ce
     return links, rows[_roots(a, b, len(rows))]
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, near: int = 10, shared: int = 2) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (vec_id, embedding).
-
-    Two vectors are linked if their cosine is at least ``cosine`` and they share
-    ``shared`` of their ``near`` nearest pivots. ``component_id`` is the smallest
-    vec_id that links reach, the vector's own included, and ``kept`` marks the
-    vector with that id. Repeated rows are vectors of their own. Null, empty and
-    zero vectors, those with a null or non-finite component, and those whose
-    length is not the most frequent one link with nothing.
-    """
-    scratch = Scratch(vectors.sparkSession, "vectors")
-    rows = scratch.cut(
-        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-        .withColumn("row", F.monotonically_increasing_id()), "rows"
-    )
-    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    whole = rows.where(F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0))
-    lengths = whole.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not lengths:
-        return alone
-    dimension, total = lengths[0]
-    whole = whole.where(F.size("embedding") == dimension)
-
+def _links(whole: DataFrame, dimension: int, total: int, cosine: float, near: int, shared: int, scratch: Scratch) -> DataFrame:
+    """``row``, ``links`` and ``reached`` for the linked ones of ``total`` vectors of one length, once for each list they link in."""
     wanted = min(MOST_PIVOTS, max(LEAST_PIVOTS, total // VECTORS_PER_PIVOT))
     sample = whole.select("embedding").orderBy(F.xxhash64("row"), "row").limit(wanted).toArrow()
     pivots = _spread(_unit(sample.column("embedding").combine_chunks(), dimension), cosine)
     near = min(near, len(pivots))
     shared = min(shared, near)
-    known = vectors.sparkSession.sparkContext.broadcast(pivots)
+    known = whole.sparkSession.sparkContext.broadcast(pivots)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +106,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, near: int = 10, shared
                 )
 
     described = scratch.cut(
-        whole.select("row", "embedding").mapInArrow(describe, "row long, embedding array<double>, nearest array<int>"), "described"
+        whole.select("row", "embedding").mapInArrow(describe, "row long, embedding array<double>, nearest array<int>"), f"described-{dimension}"
     )
     listed = described.withColumn("pivot", F.explode("nearest"))
     lengths_of_lists = described.select(F.explode("nearest").alias("pivot")).groupBy("pivot").agg(
@@ -147,7 +126,32 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, near: int = 10, shared
         some = links > 0
         return pa.table({"row": found[some], "links": links[some].astype(np.int64), "reached": reached[some]})
 
-    links = scratch.cut(met.groupBy("pivot", "first", "second").applyInArrow(verify, "row long, links long, reached long"), "links")
+    return scratch.cut(met.groupBy("pivot", "first", "second").applyInArrow(verify, "row long, links long, reached long"), f"links-{dimension}")
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, near: int = 10, shared: int = 2) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (vec_id, embedding).
+
+    Two vectors are linked if their cosine is at least ``cosine`` and they share
+    ``shared`` of their ``near`` nearest pivots. ``component_id`` is the smallest
+    vec_id that links reach, the vector's own included, and ``kept`` marks the
+    vector with that id. Repeated rows are vectors of their own. Only vectors of
+    equal length are compared. Null, empty and zero vectors, and those with a null
+    or non-finite component, link with nothing.
+    """
+    scratch = Scratch(vectors.sparkSession, "vectors")
+    rows = scratch.cut(
+        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+        .withColumn("row", F.monotonically_increasing_id()), "rows"
+    )
+    number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    whole = rows.where(F.forall("embedding", number) & F.exists("embedding", lambda x: x != 0))
+    lengths = whole.groupBy(F.size("embedding").alias("n")).count().where("count > 1").orderBy("n").collect()
+    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    if not lengths:
+        return alone
+    found = [_links(whole.where(F.size("embedding") == n), n, total, cosine, near, shared, scratch) for n, total in lengths]
+    links = reduce(DataFrame.unionByName, found)
     groups = components(links.select(F.col("row").alias("a"), F.col("reached").alias("b")), scratch)
     members = rows.select("vec_id", "row").join(groups, F.col("row") == groups["node"])
     smallest = members.groupBy("component").agg(F.min("vec_id").alias("least_id"))
