@@ -112,6 +112,12 @@ def test_near_copies(docs):
     assert sorted(i for i in kept if i is not None) == sorted(set(reached.values())) and kept.count(None) == 2
 
 
+def test_different_texts_of_one_id_are_no_near_copies(spark):
+    rows = [(4, sentence(1, 400)), (4, sentence(2, 400)), (4, sentence(2, 400)), (5, sentence(1, 400)), (6, sentence(3, 400))]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted({rows[0], rows[1], rows[4]})
+
+
 def test_all_fingerprints_within_two_bits_are_linked(spark):
     rng = random.Random(3)
     values = [rng.getrandbits(63) for _ in range(60)]

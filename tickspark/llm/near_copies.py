@@ -24,11 +24,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.components import components
-from tickspark.llm.tables import Scratch
+from tickspark.llm.tables import Scratch, free_names
 
 SEED = 42
 #: Shingles whose bits are unpacked at once.
@@ -56,16 +56,22 @@ def fingerprint(text: bytes, words: int = 3) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row of ``docs``; a null text counts as empty."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (longs) of every row of ``docs``; a null text counts as empty."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = [fingerprint(t, words) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(marks, pa.int64())], ["doc_id", "text_hash", "fingerprint"]
+            )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return rows.mapInArrow(mark, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return rows.mapInArrow(mark, "doc_id long, text_hash long, fingerprint long")
 
 
 def linked_fingerprints(distinct: DataFrame, bits: int = 2) -> DataFrame:
@@ -107,12 +113,19 @@ def near_copies(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest doc_id.
+    """``docs`` with one row of each group of near copies, the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id, one stays. Rows without a doc_id cannot be
-    told apart and all stay.
+    Rows that repeat a doc_id are compared like any others: those with different
+    texts all stay, and of near copies the one with the smallest hash. Rows
+    without a doc_id cannot be told apart and all stay.
     """
-    found = near_copies(docs.where("doc_id is not null"), words, bits)
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("_first_id")).distinct()
-    kept = docs.join(first, docs["doc_id"] == first["_first_id"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    scratch = Scratch(docs.sparkSession, "one-of-each")
+    id_, of_, hash_ = free_names(docs, "first_id", "first_hash", "text_hash")
+    marked = scratch.cut(fingerprints(docs.where("doc_id is not null"), words), "fingerprints")
+    groups = scratch.cut(marked.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")), "groups")
+    linked = components(linked_fingerprints(groups, bits).toDF("a", "b"), scratch)
+    reached = groups.join(linked, groups["fingerprint"] == linked["node"], "left").groupBy(F.coalesce("component", "fingerprint"))
+    first = reached.agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias(id_), F.col("first.text_hash").alias(of_))
+    rows = docs.withColumn(hash_, _text_hash())
+    kept = rows.join(first, (rows["doc_id"] == first[id_]) & (rows[hash_] == first[of_]), "left_semi")
+    return kept.dropDuplicates(["doc_id", hash_]).drop(hash_).unionByName(docs.where("doc_id is null"))
