@@ -92,7 +92,8 @@ def hashed_ngrams(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray
     third = np.r_[earlier[:1], earlier[:-1]]
     pair = word * _PAIR + before
     triple = (form * _TRIPLE + earlier) * _TRIPLE + third + np.uint64(5)
-    pair[~same], triple[~same] = 1, 2  # a text's first token has no neighbour
+    whole = np.r_[False, False, owner[2:] == owner[:-2]][: len(owner)]
+    pair[~same], triple[~whole] = 1, 2  # a text's first token has no neighbour, and its second only one
     features = np.stack([_mixed(word, bits), _mixed(pair, bits), _mixed(triple, bits)], axis=1).ravel()
     return features, 3 * np.bincount(owner, minlength=len(texts))
 
