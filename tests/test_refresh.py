@@ -26,7 +26,7 @@ def stored_rows(spark):
 
 def run(spark, workdir, extra):
     store = HourlyStore(spark, os.path.join(workdir, "store"))
-    store.compact(source=stored_rows(spark))
+    store.start_from(stored_rows(spark))
     ticks = [("binance", "S", at(h), p, p, p) for h, p in BASE + extra]
     refresh_hourly(store, prepare_ticks(ticks_frame(spark, ticks)), 4)
     got = {(r.symbol, r.order_date.hour): (round(r.lastprice, 9), r.rkn, r.run_id)
@@ -87,7 +87,7 @@ def test_hour_timestamps_are_naive_utc(spark, workdir):
 def test_listed_series_only(spark, workdir):
     """A refresh restricted to a key list leaves other series' partitions alone."""
     store = HourlyStore(spark, os.path.join(workdir, "store"))
-    store.compact(source=stored_rows(spark))
+    store.start_from(stored_rows(spark))
     ticks = [("binance", "S", at(h), p, p, p) for h, p in BASE] + [("bitmex", "OTHER", at("09:10"), 1.0, 1.0, 1.0)]
     other = os.path.join(store.path, "exchange=bitmex", "symbol=OTHER")
     before = sorted((f, os.path.getmtime(os.path.join(other, f))) for f in os.listdir(other))
@@ -106,7 +106,7 @@ def test_stopped_refresh_loses_nothing(spark, workdir, monkeypatch):
     extra = [("08:40", 81.0)]  # the stored hour 13:00 is on no new grid: only the store has it
     _store, want = run(spark, os.path.join(workdir, "whole"), extra)
     store = HourlyStore(spark, os.path.join(workdir, "stopped", "store"))
-    store.compact(source=stored_rows(spark))
+    store.start_from(stored_rows(spark))
     ticks = prepare_ticks(ticks_frame(spark, [("binance", "S", at(h), p, p, p) for h, p in BASE + extra]))
 
     def stop(rows, table, *_):

@@ -14,6 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import diff, duck_frame
+from tickspark.jobs.streams import LANDED_TO_HOURLY_STREAM_SQL
 from tickspark.operators.resample import hourly_means, prepare_ticks
 from tickspark.plans import replacement
 from tickspark.plans.ingest import read_tick_table
@@ -132,7 +134,7 @@ def test_hourly_refresh_stream_restart(spark, workdir, tables):
     paths = split(os.path.join(tables, "raw_ticks.parquet"), src, 4)
     stored = read_hourly_prices(spark, os.path.join(tables, "hourly_prices.parquet"))
     store = HourlyStore(spark, os.path.join(workdir, "store"))
-    store.compact(source=stored)
+    store.start_from(stored)
     hours = os.path.join(workdir, "hours")
     ckpt = os.path.join(workdir, "ckpt")
     two_waves(lambda: streams.hourly_refresh_stream(spark, src, store.path, hours, ckpt, max_files_per_trigger=1),
@@ -156,6 +158,25 @@ def test_hourly_refresh_stream_restart(spark, workdir, tables):
     assert merged.select(*cols).join(got.select(*cols), cols, "left_anti").count() == 0
 
 
+def test_landed_to_hourly_stream_restart(spark, workdir, data_dir):
+    """Three batches, one of them replayed, leave the hours of all landed ticks."""
+    root, src = os.path.join(data_dir, "sf0.001"), os.path.join(workdir, "polls")
+    paths = split(os.path.join(root, "landed_polls.parquet"), src, 3, redeliver_rows=25)
+    at = lambda name: os.path.join(workdir, name)
+    two_waves(lambda: streams.landed_to_hourly_stream(spark, src, at("ticks"), at("store"), at("hours"), at("ckpt"),
+                                                      max_files_per_trigger=1), paths, at("ckpt"))
+    key = ["exchange", "symbol", "order_date"]
+    got = HourlyStore(spark, at("store")).read().drop("run_id").toPandas()
+    want = duck_frame(root, LANDED_TO_HOURLY_STREAM_SQL)
+    on_grid = got.merge(want[key], on=key)
+    assert not diff(on_grid, want, key=key)
+    # A series may keep one hour more, that of its last tick.
+    more = got.merge(want[key], on=key, how="left", indicator=True).query("_merge == 'left_only'")
+    assert not more.duplicated(["exchange", "symbol"]).any()
+    assert read_tick_table(spark, at("ticks")).count() == landed.poll_ticks(
+        read_landed_polls(spark, os.path.join(root, "landed_polls.parquet"))).count()
+
+
 def test_upsert_stopped_midway_is_completed(spark, workdir, monkeypatch):
     """Rows of series that the replayed batch lacks survive a stop between removal and replacement."""
     table = os.path.join(workdir, "latest")

@@ -10,6 +10,7 @@ from tickspark.sources.tables import (
     read_hourly_prices,
     read_instruments,
     read_landed_polls,
+    read_poll_landings,
     read_raw_ticks,
 )
 
@@ -38,3 +39,8 @@ def instruments(spark: SparkSession, root: str) -> DataFrame:
 def landed_polls(spark: SparkSession, root: str) -> DataFrame:
     prepare_session(spark)
     return read_landed_polls(spark, table_path(root, "landed_polls"))
+
+
+def poll_landings(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return read_poll_landings(spark, table_path(root, "poll_landings"))

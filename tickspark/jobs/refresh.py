@@ -21,20 +21,22 @@ from tickspark.operators.audit import gap_report, stored_vs_new
 from tickspark.operators.forecast import next_hour_forecast
 from tickspark.operators.resample import count_off_grid, hourly_means, hourly_stats, prepare_ticks
 from tickspark.operators.stored import keep_last
-from tickspark.plans.ingest import ingest_polls
+from tickspark.plans.collect import CollectedPrices
+from tickspark.plans.ingest import ingest_polls, read_tick_table
 from tickspark.plans.refresh import HourlyStore, filled_rows, new_hourly_rows, next_run_id, refresh_hourly
+from tickspark.schemas import RAW_TICKS
 from tickspark.session import KEYS, shared_dir
-from tickspark.sources.tables import read_raw_ticks
 
 # Cut-off of the previous run for the incremental refresh.
 INCREMENTAL_CUTOFF = dt.datetime(2026, 6, 1)
+# Landing times up to which the scheduled runs take polls.
+COLLECT_CUTOFFS = (dt.datetime(2026, 3, 1), dt.datetime(2026, 5, 1), dt.datetime(2026, 7, 1))
 
 
 def open_store(spark: SparkSession, root: str, path: str | None) -> tuple[HourlyStore, int]:
     """The hourly table at ``path``, filled from ``hourly_prices`` if new, and the next run id."""
     store = HourlyStore(spark, path or shared_dir(spark, "hourly-store"))
-    if not store.exists():
-        store.compact(source=common.hourly_prices(spark, root))
+    store.start_from(common.hourly_prices(spark, root))
     store.recover()
     return store, next_run_id(store.read())
 
@@ -74,12 +76,28 @@ def landed_to_hourly(spark: SparkSession, root: str, store: str | None = None,
     """
     appended = tick_table or shared_dir(spark, "tick-table")
     ingest_polls(spark, common.landed_polls(spark, root), appended)
-    ticks = common.raw_ticks(spark, root).unionByName(read_raw_ticks(spark, appended))
+    ticks = common.raw_ticks(spark, root).unionByName(read_tick_table(spark, appended).select(*RAW_TICKS.fieldNames()))
     table, run = open_store(spark, root, store)
     refresh_hourly(table, prepare_ticks(ticks), run)
     return table.read()
 
 
+def scheduled_collect_and_refresh(spark: SparkSession, root: str, cutoffs=COLLECT_CUTOFFS,
+                                  state: str | None = None) -> DataFrame:
+    """One collect-and-refresh run for each cut-off, on the same kept tables.
+
+    ``state`` names the folder of the tick table, the hourly table and the ledger
+    of polls taken; they start from ``raw_ticks`` and ``hourly_prices``. Called
+    again with the same folder, the job completes a run that was stopped and goes
+    on with the cut-offs that no run has reached. Returns the hourly table.
+    """
+    kept = CollectedPrices(spark, state or shared_dir(spark, "collected-prices"))
+    kept.start_from(common.raw_ticks(spark, root), common.hourly_prices(spark, root))
+    for cutoff in cutoffs:
+        kept.run(common.poll_landings(spark, root), common.landed_polls(spark, root), cutoff)
+    return kept.hourly.read()
+
+
 def stored_vs_recomputed_diff(spark: SparkSession, root: str) -> DataFrame:
     """Compare current stored rows with freshly recomputed ones, hour by hour."""
     current = keep_last(common.hourly_prices(spark, root))

@@ -27,7 +27,10 @@ def hourly_keep_last(spark: SparkSession, root: str, store: str | None = None) -
     is new, the rows of ``hourly_prices`` are written there compacted.
     """
     table = HourlyStore(spark, store or shared_dir(spark, "hourly-store"))
-    table.compact(source=None if table.exists() else common.hourly_prices(spark, root))
+    if table.exists():
+        table.compact()
+    else:
+        table.start_from(common.hourly_prices(spark, root))
     return table.read()
 
 

@@ -17,6 +17,7 @@ from tickspark.jobs import polls as poll_jobs
 from tickspark.jobs import refresh as refresh_jobs
 from tickspark.jobs import ticks as tick_jobs
 from tickspark.plans.ingest import read_tick_table
+from tickspark.plans.partitions import read_partitioned
 from tickspark.plans.refresh import HourlyStore
 from tickspark.schemas import HOURLY, HOURLY_MEANS, RAW_TICKS, VALIDATED_TICKS
 from tickspark.session import prepare_session, shared_dir, table_path
@@ -55,7 +56,7 @@ def stream_latest_tick(spark: SparkSession, root: str, state: str | None = None)
     base = state or shared_dir(spark, "latest-tick-stream")
     _run(streams.latest_tick_stream(spark, table_path(root, "raw_ticks"), f"{base}/latest",
                                     f"{base}/checkpoint"))
-    return spark.read.schema(RAW_TICKS).parquet(f"{base}/latest").select(*streams.LATEST_COLUMNS)
+    return read_partitioned(spark, f"{base}/latest", RAW_TICKS, ["exchange"]).select(*streams.LATEST_COLUMNS)
 
 
 def stream_hourly_means(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -72,13 +73,21 @@ def hourly_refresh_stream(spark: SparkSession, root: str, state: str | None = No
     prepare_session(spark)
     base = state or shared_dir(spark, "hourly-refresh-stream")
     store = HourlyStore(spark, f"{base}/store")
-    if not store.exists():
-        store.compact(source=common.hourly_prices(spark, root))
+    store.start_from(common.hourly_prices(spark, root))
     _run(streams.hourly_refresh_stream(spark, table_path(root, "raw_ticks"), store.path,
                                        f"{base}/hours", f"{base}/checkpoint"))
     return store.read().select(*HOURLY.fieldNames())
 
 
+def landed_to_hourly_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Landed polls streamed into ticks and refreshed hourly prices; returns the hourly table."""
+    prepare_session(spark)
+    base = state or shared_dir(spark, "landed-to-hourly-stream")
+    _run(streams.landed_to_hourly_stream(spark, table_path(root, "landed_polls"), f"{base}/ticks", f"{base}/store",
+                                         f"{base}/hours", f"{base}/checkpoint"))
+    return HourlyStore(spark, f"{base}/store").read().select(*HOURLY.fieldNames())
+
+
 TICK_INGEST_STREAM_SQL = poll_jobs.LANDED_POLLS_TO_TICKS_SQL
 STREAM_TICK_VALIDATION_SQL = tick_jobs.VALIDATED_TICKS_SQL
 STREAM_HOURLY_MEANS_SQL = hourly_jobs.HOURLY_MEANS_SQL
@@ -86,6 +95,9 @@ HOURLY_REFRESH_STREAM_SQL = (
     "SELECT exchange, symbol, order_date, askprice, bidprice, lastprice, rkn FROM ("
     + refresh_jobs.HOURLY_REFRESH_SQL + ")"
 )
+# All polls land in one batch of the given table, so no earlier grid leaves a row.
+LANDED_TO_HOURLY_STREAM_SQL = refresh_jobs._NEW_ROWS.replace(
+    "FROM raw_ticks WHERE", f"FROM ({poll_jobs.LANDED_POLLS_TO_TICKS_SQL}) WHERE")
 STREAM_LATEST_TICK_SQL = """
 WITH t AS (SELECT exchange, symbol, datetime, loaded_at,
                   CASE WHEN isnan(askPrice) THEN NULL ELSE askPrice END AS askPrice,

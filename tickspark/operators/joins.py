@@ -2,9 +2,10 @@
 
 A key list (series keys, a watchlist) is usually small, but nothing bounds a
 list a caller passes in. The list is de-duplicated first, so a key listed many
-times never multiplies rows, then counted; only a list within
-``max_broadcast_rows`` is broadcast. A larger one is left to a shuffled join,
-which adaptive execution may still turn into a broadcast at run time.
+times never multiplies rows. Up to ``max_broadcast_rows`` keys are fetched once
+and broadcast, so the list is computed a single time. A larger one is left to a
+shuffled join, which adaptive execution may still turn into a broadcast at run
+time.
 
 Each key column with at most ``max_pruning_keys`` distinct values in the list
 also gets an ``isin`` filter. On a table partitioned by those columns they prune whole
@@ -43,35 +44,17 @@ def semi_join_keys(rows: DataFrame, keys: DataFrame, columns=KEYS,
                    max_pruning_keys: int = MAX_PRUNING_KEYS) -> DataFrame:
     """Rows whose key is in the key list, each row once however often it is listed."""
     wanted = distinct_keys(keys, columns)
-    short = min(max_pruning_keys, max_broadcast_rows)
-    listed = wanted.limit(short + 1).collect()
+    listed = wanted.limit(max_broadcast_rows + 1).collect()
     if not listed:
         return rows.where(F.lit(False))
-    if len(listed) <= short:  # the list is computed once; its collected keys serve filters and join
-        for i, c in enumerate(columns):
-            rows = rows.where(F.col(c).isin(sorted({r[i] for r in listed})))
-        few = rows.sparkSession.createDataFrame(listed, wanted.schema)
-        return rows.join(F.broadcast(few), list(columns), "left_semi")
-    n = wanted.limit(max_broadcast_rows + 1).count()
-    for c, values in _pruning_values(wanted, columns, n, max_broadcast_rows, max_pruning_keys).items():
-        rows = rows.where(F.col(c).isin(values))
-    if n <= max_broadcast_rows:
-        wanted = F.broadcast(wanted)
-    return rows.join(wanted, list(columns), "left_semi")
-
-
-def _pruning_values(wanted: DataFrame, columns, n: int, max_broadcast_rows: int,
-                    max_pruning_keys: int) -> dict:
-    """Per key column, its distinct values in the list when there are few enough.
-
-    Lists within the broadcast bound yield capped, sorted value sets per column.
-    """
-    if n > max_broadcast_rows:
-        return {}
-    sets = wanted.agg(*[
-        F.slice(F.array_sort(F.collect_set(c)), 1, max_pruning_keys + 1).alias(c) for c in columns
-    ]).first()
-    return {c: list(sets[c]) for c in columns if len(sets[c]) <= max_pruning_keys}
+    if len(listed) > max_broadcast_rows:
+        return rows.join(wanted, list(columns), "left_semi")
+    for i, c in enumerate(columns):
+        values = {r[i] for r in listed}
+        if len(values) <= max_pruning_keys:
+            rows = rows.where(F.col(c).isin(sorted(values)))
+    few = rows.sparkSession.createDataFrame(listed, wanted.schema)
+    return rows.join(F.broadcast(few), list(columns), "left_semi")
 
 
 def series_frame(spark, series) -> DataFrame:

@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from tickspark.operators.joins import semi_join_keys
 from tickspark.operators.resample import FILLS, fill_hours, hourly_series, hourly_stats
 from tickspark.operators.stored import STORED_COLUMNS, keep_last
-from tickspark.plans.replacement import finish_replacements, replace_partitions
+from tickspark.plans.partitions import read_partitioned
+from tickspark.plans.replacement import by_range, fill_table, finish_replacements, is_filled, replace_partitions
 from tickspark.schemas import HOURLY_PRICE_COLUMNS, STORED_HOURLY
-from tickspark.session import KEYS, path_exists, staged
-from tickspark.sources.tables import read_hourly_prices
+from tickspark.session import KEYS, staged
 
 # How each exchange's stored series fill empty hours.
 EXCHANGE_FILLS = {"bitmex": "zero", "binance": "linear"}
 DEFAULT_BLOCK_HOURS = 1000
-STORE_ORDER = [*KEYS, "order_date"]
+STORE_LAYOUT = by_range([*KEYS, "order_date"])
 
 
 def resample_hourly(ticks: DataFrame, *, fill: str = "linear", grid: str = "stepped",
@@ -106,20 +106,30 @@ class HourlyStore:
         self.path = path
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether the table has its first rows; see :meth:`start_from`."""
+        return is_filled(self.spark, self.path)
+
+    def start_from(self, source: DataFrame) -> None:
+        """Fill a table that does not exist yet with one row per hour of ``source``.
+
+        If that was stopped, the table still counts as missing, and the next
+        call writes its rows again.
+        """
+        if not self.exists():
+            fill_table(self.spark, self.path, keep_last(source), KEYS, STORE_LAYOUT)
 
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], STORED_HOURLY)
-        return read_hourly_prices(self.spark, self.path)
+        return read_partitioned(self.spark, self.path, STORED_HOURLY, KEYS)
 
     def recover(self) -> None:
         """Complete a replacement that an earlier run left unfinished."""
-        finish_replacements(self.spark, self.path, KEYS, STORE_ORDER)
+        finish_replacements(self.spark, self.path, KEYS, STORE_LAYOUT)
 
     def replace_series(self, rows: DataFrame) -> None:
         """Overwrite the partitions of the series present in ``rows``, nothing else."""
-        replace_partitions(self.spark, self.path, rows.select(*STORED_COLUMNS), KEYS, STORE_ORDER)
+        replace_partitions(self.spark, self.path, rows.select(*STORED_COLUMNS), KEYS, STORE_LAYOUT)
 
     def merge(self, new_rows: DataFrame) -> None:
         """Merge new rows into their series; all other series keep their files."""
@@ -128,10 +138,10 @@ class HourlyStore:
             stored = semi_join_keys(self.read(), rows.select(*KEYS))
             self.replace_series(merge_hourly(stored, rows))
 
-    def compact(self, source: DataFrame | None = None) -> None:
-        """Rewrite the table (or import ``source``) with one row per hour."""
+    def compact(self) -> None:
+        """Rewrite the table with one row per hour."""
         self.recover()
-        self.replace_series(keep_last(self.read() if source is None else source))
+        self.replace_series(keep_last(self.read()))
 
 
 def refresh_hourly(store: HourlyStore, ticks: DataFrame, run_id: int,

@@ -28,6 +28,15 @@ LANDED_POLLS = T.StructType(
     ]
 )
 
+POLL_LANDINGS = T.StructType(
+    [
+        T.StructField("landing_id", T.LongType()),
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("batch_no", T.LongType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+    ]
+)
+
 HOURLY = T.StructType(
     [
         T.StructField("exchange", T.StringType()),

@@ -27,6 +27,11 @@ def read_landed_polls(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.LANDED_POLLS)
 
 
+def read_poll_landings(spark: SparkSession, path: str) -> DataFrame:
+    """When each poll record landed, and in which landing batch."""
+    return _read(spark, path, schemas.POLL_LANDINGS)
+
+
 def read_hourly_prices(spark: SparkSession, path: str) -> DataFrame:
     """Stored hourly rows of earlier refresh runs, with their run_id."""
     return _read(spark, path, schemas.STORED_HOURLY)

@@ -15,11 +15,13 @@ from tickspark.functions import clean_price, floor_hour
 from tickspark.operators.joins import semi_join_keys
 from tickspark.operators.quality import validate_ticks
 from tickspark.operators.resample import hourly_stats, prepare_ticks
-from tickspark.plans.ingest import ingest_polls
+from tickspark.plans.ingest import ingest_polls, ingest_ticks, read_tick_table
 from tickspark.plans.refresh import HourlyStore, filled_rows, next_run_id
-from tickspark.plans.replacement import finish_replacements, replace_partitions
+from tickspark.plans.partitions import read_partitioned
+from tickspark.plans.replacement import by_range, finish_replacements, is_filled, replace_partitions
 from tickspark.schemas import HOURLY_PRICE_COLUMNS, LANDED_POLLS, PRICE_COLUMNS, RAW_TICKS
-from tickspark.session import KEYS, path_exists, prepare_session, staged
+from tickspark.session import KEYS, prepare_session, staged
+from tickspark.sources.landed import poll_ticks
 from tickspark.streaming.sources import read_stream, start
 
 HOURLY_MEANS_COLUMNS = [*KEYS, "order_date", *HOURLY_PRICE_COLUMNS, "n_ticks"]
@@ -70,14 +72,14 @@ def _upsert(table: str, updates: DataFrame, key_columns, partition_columns=KEYS)
     other keys in them are kept. A stopped batch is completed first.
     """
     spark, parts = updates.sparkSession, list(partition_columns)
-    ordering = list(dict.fromkeys([*parts, *key_columns]))
-    finish_replacements(spark, table, parts, ordering)
+    layout = by_range(list(dict.fromkeys([*parts, *key_columns])))
+    finish_replacements(spark, table, parts, layout)
     rows = updates
-    if path_exists(spark, table):
-        current = spark.read.schema(updates.schema).parquet(table).select(*updates.columns)
+    if is_filled(spark, table):
+        current = read_partitioned(spark, table, updates.schema, parts)
         current = semi_join_keys(current, updates.select(*parts), parts)
         rows = current.join(updates.select(*key_columns), list(key_columns), "left_anti").unionByName(updates)
-    replace_partitions(spark, table, rows, parts, ordering)
+    replace_partitions(spark, table, rows, parts, layout)
 
 
 def latest_tick_stream(spark: SparkSession, ticks_path: str, table: str, checkpoint: str,
@@ -152,8 +154,44 @@ def hourly_refresh_stream(spark: SparkSession, ticks_path: str, store_path: str,
         s = batch.sparkSession
         with staged(batch, "changed-hours") as changed:
             _upsert(hours, changed, [*KEYS, "order_date"])
-            observed = s.read.schema(changed.schema).parquet(hours).select(*changed.columns)
+            observed = read_partitioned(s, hours, changed.schema, KEYS)
             touched = semi_join_keys(observed, changed.select(*KEYS))
             HourlyStore(s, store_path).merge(filled_rows(touched, base_run + batch_id))
 
     return start(stats, handle, checkpoint, output_mode="update", **trigger)
+
+
+def landed_to_hourly_stream(spark: SparkSession, polls_path: str, tick_table: str, store_path: str, hours: str,
+                            checkpoint: str, max_files_per_trigger: int | None = None, **trigger):
+    """Landed polls → tick table and stored hourly table, in one streaming query.
+
+    Each micro-batch appends its new ticks and then works out the hours they lie
+    in from all kept ticks of those hours. These rows replace their predecessors
+    in the table ``hours``, from which the touched series are filled anew and
+    merged into the store. So a batch reads the ticks of its own hours, never a
+    series' whole history. Every step gives the same tables when a batch is
+    replayed after a stop, whichever of them were done.
+    """
+    prepare_session(spark)
+    store = HourlyStore(spark, store_path)
+    store.recover()
+    base_run = next_run_id(store.read())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        with staged(poll_ticks(batch), "landed-ticks") as landed:
+            ingest_ticks(s, landed, tick_table)
+            landed_hours = landed.where(F.col("datetime").isNotNull()).select(
+                *KEYS, floor_hour("datetime").alias("order_date")).distinct()
+            with staged(landed_hours, "landed-hours") as touched:
+                lo, hi = touched.agg(F.min("order_date"), F.max("order_date")).first()
+                if lo is None:
+                    return
+                ticks = semi_join_keys(prepare_ticks(read_tick_table(s, tick_table)), touched).where(
+                    (F.col("datetime") >= F.lit(lo)) & (F.col("datetime") < F.lit(hi) + F.expr("INTERVAL 1 HOUR")))
+                changed = hourly_stats(ticks).join(touched, [*KEYS, "order_date"], "left_semi")
+                _upsert(hours, changed, [*KEYS, "order_date"])
+                observed = semi_join_keys(read_partitioned(s, hours, changed.schema, KEYS), touched)
+                HourlyStore(s, store_path).merge(filled_rows(observed, base_run + batch_id))
+
+    return start(read_stream(spark, polls_path, LANDED_POLLS, max_files_per_trigger), handle, checkpoint, **trigger)
