@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.llm import encoding, fingerprints, lines, near_copies, packing, quality, sharding, surrogates, token_counts, vectors
+from tickspark.llm import (
+    encoding, fingerprints, lines, middles, near_copies, packing, quality, sharding, surrogates, token_counts, toxicity, vectors,
+)
 from tickspark.llm.tables import read_table
 
 
@@ -104,3 +106,33 @@ def token_counts_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over 2,048 tokens."""
     counted = token_counts.count_tokens(read_table(spark, root, "documents"), _file("word_bpe_49k.json"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut in three and put in another order, and the text got back from that, as digests."""
+    cut = middles.rearrange(read_table(spark, root, "documents"))
+    return cut.select(
+        "doc_id", F.col("units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"), F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(middles.restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def kept_from_toxicity(doc_id: Column) -> Column:
+    """Whether a document is kept out of training on toxicity: a quarter of all ids."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document: ``score`` from 0 to 1 and ``predicted`` label.
+
+    Documents with ``held_out`` took no part in training, and neither did those
+    whose labels disagree.
+    """
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    known = labels.where(labels["toxic"].isin(0, 1) & ~kept_from_toxicity(labels["doc_id"]))
+    agreed = known.groupBy(F.col("doc_id").alias("key")).agg(F.min("toxic").alias("label"), F.max("toxic").alias("_most"))
+    texts = docs.select(F.col("doc_id").alias("key"), "text").join(agreed.where("label = _most").drop("_most"), "key")
+    scored = toxicity.score(docs, toxicity.train(texts))
+    return scored.select("doc_id", kept_from_toxicity(scored["doc_id"]).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
