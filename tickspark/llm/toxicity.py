@@ -61,11 +61,14 @@ _PLACES = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64
 class Settings:
     """Parameters of training.
 
-    ``max_rows`` bounds the labelled texts that are used: beyond it, they are
-    drawn evenly by a hash of their id. Scoring is not bounded.
+    ``max_rows`` and ``max_bytes`` bound the labelled texts that are used: they are
+    drawn evenly by a hash of their id, whole, as many as fit. Of texts that are
+    not toxic, training takes ``clean_sentences``. Scoring is not bounded.
     """
 
-    max_rows: int = 6_000
+    max_rows: int = 3_000
+    max_bytes: int = 8_000_000
+    clean_sentences: int = 40_000
     telling_words: int = 160
     common_words: int = 32
     power: int = 4
@@ -93,8 +96,8 @@ def read_words(texts: list[bytes]) -> Words:
     text_ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     ends = joined == 10
     ends[:-1] |= (kind[:-1] == _STOP) & (kind[1:] == _SPACE)  # a stop within a word ends nothing
-    sentence_of = np.cumsum(ends) - ends
-    token_of = np.cumsum(kind == _SPACE)
+    sentence_of = np.cumsum(ends, dtype=np.int32) - ends
+    token_of = np.cumsum(kind == _SPACE, dtype=np.int32)
     at = np.flatnonzero(kind < _SPACE)
     none = np.empty(0, np.int64)
     if not len(at):
@@ -234,6 +237,21 @@ def with_disguised(texts: list[bytes], labels: list[int]) -> tuple[list[bytes],
     return texts + [disguised(texts[i], draw) for i in copied], labels + [labels[i] for i in copied]
 
 
+def _sentences(words: Words, taken: np.ndarray, marks: Landmarks, root: np.ndarray) -> np.ndarray:
+    """Coordinates of the sentences ``taken``: the sums over their words, and a one for the offset."""
+    occurs = taken[words.sentence]
+    used, word = np.unique(words.word[occurs], return_inverse=True)
+    letters = np.zeros(len(words.lengths), bool)
+    letters[used] = True
+    known = replace(words, letters=words.letters[np.repeat(letters, words.lengths)], lengths=words.lengths[used])
+    coordinates = marks.of_words(known, root).astype(np.float32)
+    sentence = (np.cumsum(taken) - 1)[words.sentence[occurs]]
+    x = np.ones((taken.sum(), root.shape[1] + 1), np.float32)
+    for i, column in enumerate(coordinates.T):
+        x[:, i] = np.bincount(sentence, column[word], len(x))
+    return x
+
+
 def fit(texts: list[bytes], labels: list[int], s: Settings = Settings()) -> Model | None:
     """The machine for labelled texts (1: toxic); ``None`` if a label is missing among them."""
     if len(set(labels)) < 2:
@@ -243,7 +261,8 @@ def fit(texts: list[bytes], labels: list[int], s: Settings = Settings()) -> Mode
     y = np.asarray(labels)
     words = read_words(texts)
     text = words.text[words.sentence]
-    pairs = np.unique(np.stack([words.word, text])[:, text < given], axis=1)  # each word once for each text
+    once = np.unique((words.word * len(texts) + text)[text < given])  # each word once for each text
+    pairs = once // len(texts), once % len(texts)
     n = len(words.lengths)
     toxic, clean = np.bincount(pairs[0], y[pairs[1]] == 1, n), np.bincount(pairs[0], y[pairs[1]] != 1, n)
     share, other = toxic / (y[:given] == 1).sum(), clean / (y[:given] != 1).sum()
@@ -255,22 +274,24 @@ def fit(texts: list[bytes], labels: list[int], s: Settings = Settings()) -> Mode
     values, vectors = np.linalg.eigh(marks.likeness(letters, words.lengths[chosen]))
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])  # likeness @ root: coordinates of a word
-    coordinates = marks.of_words(words, root)
-    columns = [np.bincount(words.sentence, c[words.word], len(words.text)) for c in coordinates.T]
-    x = np.stack([*columns, np.ones(len(words.text))], axis=1, dtype=np.float32)
     bad = y[words.text] == 1
+    taken = bad.copy()
+    clean = np.flatnonzero(~bad)
+    taken[np.random.default_rng(1).permutation(clean)[: s.clean_sentences]] = True
+    x = _sentences(words, taken, marks, root.astype(np.float32))
+    bad, text = bad[taken], words.text[taken]
     w = _fit_machine(x, np.where(bad, 1, -1).astype(np.float32), np.zeros(x.shape[1], np.float32), s)
     for _ in range(3):
         margins = x @ w
-        order = np.lexsort((-margins, words.text))
-        place = np.arange(len(order)) - np.searchsorted(words.text[order], words.text[order])
+        order = np.lexsort((-margins, text))
+        place = np.arange(len(order)) - np.searchsorted(text[order], text[order])
         worst = np.zeros(len(order), bool)
         worst[order] = place < s.worst_sentences
         used = ~bad | worst
         w = _fit_machine(x[used], np.where(bad[used], 1, -1).astype(np.float32), w, s)
-    margins = x @ w
-    found = signs(margins, words.text, np.bincount(words.sentence, minlength=len(words.text)), len(texts))
-    return Model(marks, root @ w[:-1], float(w[-1]), _fit_logistic(found[:given], (y[:given] == 1).astype(float)))
+    model = Model(marks, root @ w[:-1], float(w[-1]), np.empty(0))
+    found = np.concatenate([Scorer(model).signs(chunk) for chunk in chunked(texts[:given])])
+    return replace(model, logistic=_fit_logistic(found, (y[:given] == 1).astype(float)))
 
 
 class Scorer:
@@ -296,17 +317,17 @@ class Scorer:
             self.values = np.insert(self.values, at[~known], out[~known])
         return out
 
+    def signs(self, texts: list[bytes]) -> np.ndarray:
+        words = read_words(texts)
+        margins = np.bincount(words.sentence, self._word_scores(words)[words.word], len(words.text)) + self.model.offset
+        return signs(margins, words.text, np.bincount(words.sentence, minlength=len(words.text)), len(texts))
+
     def __call__(self, texts: list[bytes]) -> np.ndarray:
         """Probability of toxicity for each text; 0 without a model."""
         if self.model is None:
             return np.zeros(len(texts))
-        out = [np.empty(0)]
-        for chunk in chunked(texts):
-            words = read_words(chunk)
-            margins = np.bincount(words.sentence, self._word_scores(words)[words.word], len(words.text)) + self.model.offset
-            found = signs(margins, words.text, np.bincount(words.sentence, minlength=len(words.text)), len(chunk))
-            out.append(1 / (1 + np.exp(-np.clip(found @ self.model.logistic, -30, 30))))
-        return np.concatenate(out)
+        seen = [self.signs(chunk) @ self.model.logistic for chunk in chunked(texts)]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.empty(0), *seen]), -30, 30)))
 
 
 def _texts(column: pa.Array) -> list[bytes]:
@@ -331,6 +352,8 @@ def train(labelled: DataFrame, settings: Settings = Settings()) -> Model | None:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("draw", "text", "label")), strict=True)]
         found.sort()
+        fits = np.cumsum([len(r[1]) for r in found]) <= s.max_bytes
+        found = [r for r, fit_in in zip(found, fits, strict=True) if fit_in]
         model = fit([r[1] for r in found], [r[2] for r in found], s)
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
 
