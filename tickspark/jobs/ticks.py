@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.jobs import common
-from tickspark.operators import analytics, quality
+from tickspark.operators import analytics, candles, crossings, quality
+from tickspark.operators.backtest import backtest_forecast
 from tickspark.operators.joins import semi_join_keys, series_frame
 from tickspark.operators.resample import hourly_means
 from tickspark.schemas import VALIDATED_TICKS
@@ -245,3 +246,69 @@ def tick_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 TICK_TABLE_ROUNDTRIP_SQL = "SELECT * FROM raw_ticks"
+
+
+def price_candles(spark: SparkSession, root: str, lengths=(5, 60, 1440)) -> DataFrame:
+    """Open, high, low and close per series for periods of each length in minutes."""
+    return candles.price_candles(common.raw_ticks(spark, root), lengths)
+
+
+PRICE_CANDLES_SQL = """
+WITH t AS (SELECT exchange, symbol, datetime, loaded_at, lastPrice AS p FROM raw_ticks
+           WHERE datetime IS NOT NULL AND lastPrice IS NOT NULL AND NOT isnan(lastPrice)),
+lengths AS (SELECT CAST(unnest([5, 60, 1440]) AS INTEGER) AS minutes)
+SELECT exchange, symbol, minutes, time_bucket(to_minutes(minutes), datetime, TIMESTAMP '1970-01-01') AS period_start,
+       first(p ORDER BY datetime, loaded_at, p) AS open, max(p) AS high, min(p) AS low,
+       last(p ORDER BY datetime, loaded_at, p) AS close, count(*) AS n_ticks
+FROM t, lengths GROUP BY ALL"""
+
+
+def cross_exchange_quote_crossings(spark: SparkSession, root: str, max_age=dt.timedelta(minutes=10)) -> DataFrame:
+    """Moments when an asset cost less on one exchange than the other one bid."""
+    return crossings.quote_crossings(common.raw_ticks(spark, root), common.instruments(spark, root), max_age)
+
+
+CROSS_EXCHANGE_QUOTE_CROSSINGS_SQL = """
+WITH q AS (SELECT exchange, symbol, datetime, askPrice AS ask, bidPrice AS bid FROM raw_ticks
+           WHERE datetime IS NOT NULL AND askPrice > 0 AND bidPrice > 0 AND NOT isnan(askPrice) AND NOT isnan(bidPrice)
+           QUALIFY row_number() OVER (PARTITION BY exchange, symbol, datetime
+                                      ORDER BY loaded_at DESC NULLS LAST, bidPrice DESC, askPrice) = 1),
+pairs AS (SELECT DISTINCT a.base_asset, a.symbol AS binance_symbol, b.symbol AS bitmex_symbol
+          FROM instruments a JOIN instruments b ON a.base_asset = b.base_asset
+          WHERE a.exchange = 'binance' AND b.exchange = 'bitmex'),
+moments AS (SELECT DISTINCT p.*, q.datetime FROM pairs p JOIN q
+            ON (q.exchange = 'binance' AND q.symbol = p.binance_symbol) OR (q.exchange = 'bitmex' AND q.symbol = p.bitmex_symbol)),
+a AS (SELECT * FROM q WHERE exchange = 'binance'), b AS (SELECT * FROM q WHERE exchange = 'bitmex'),
+both_sides AS (
+  SELECT m.*, a.ask AS a_ask, a.bid AS a_bid, b.ask AS b_ask, b.bid AS b_bid FROM moments m
+  ASOF JOIN a ON a.symbol = m.binance_symbol AND a.datetime <= m.datetime
+  ASOF JOIN b ON b.symbol = m.bitmex_symbol AND b.datetime <= m.datetime
+  WHERE m.datetime - a.datetime <= INTERVAL 10 MINUTE AND m.datetime - b.datetime <= INTERVAL 10 MINUTE)
+SELECT base_asset, binance_symbol, bitmex_symbol, datetime, 'binance' AS buy_on, a_ask AS ask, b_bid AS bid, b_bid - a_ask AS margin
+FROM both_sides WHERE a_ask < b_bid
+UNION ALL
+SELECT base_asset, binance_symbol, bitmex_symbol, datetime, 'bitmex', b_ask, a_bid, a_bid - b_ask FROM both_sides WHERE b_ask < a_bid"""
+
+
+def hourly_forecast_backtest(spark: SparkSession, root: str, half_lives=(24, 72, 168)) -> DataFrame:
+    """Error of the next-hour forecast for each half-life, and of repeating the last price."""
+    return backtest_forecast(hourly_means(common.ticks(spark, root)), half_lives)
+
+
+HOURLY_FORECAST_BACKTEST_SQL = """
+WITH p AS (SELECT exchange, symbol, date_trunc('hour', datetime) AS t,
+                  avg(CASE WHEN isnan(lastPrice) THEN NULL ELSE lastPrice END) AS y
+           FROM raw_ticks WHERE datetime IS NOT NULL GROUP BY ALL HAVING y IS NOT NULL),
+h AS (SELECT CAST(unnest([24, 72, 168]) AS INTEGER) AS half_life),
+pairs AS (SELECT exchange, symbol, half_life, n.t, n.y, b.y AS naive, o.y AS oy,
+                 date_diff('hour', n.t, o.t) AS x, greatest(power(0.5, -date_diff('hour', n.t, o.t) / half_life), 1e-100) AS w
+          FROM p n JOIN p b USING (exchange, symbol) JOIN p o USING (exchange, symbol), h
+          WHERE b.t = n.t - INTERVAL 1 HOUR AND o.t < n.t),
+centred AS (SELECT *, sum(w * x) OVER s / sum(w) OVER s AS mx, sum(w * oy) OVER s / sum(w) OVER s AS my
+            FROM pairs WINDOW s AS (PARTITION BY exchange, symbol, half_life, t)),
+forecasts AS (SELECT exchange, symbol, half_life, t, any_value(y) AS y, any_value(naive) AS naive,
+                     any_value(my) - CASE WHEN count(*) = 1 THEN 0 ELSE
+                       sum(w * (x - mx) * (oy - my)) / sum(w * (x - mx) * (x - mx)) * any_value(mx) END AS f
+              FROM centred GROUP BY ALL)
+SELECT exchange, symbol, half_life, count(*) AS n, avg(abs(f - y)) AS mae, avg(abs(naive - y)) AS naive_mae
+FROM forecasts GROUP BY ALL"""
