@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["raw_ticks", "landed_polls", "hourly_prices", "instruments", "events"]
+TABLES = ["raw_ticks", "landed_polls", "poll_landings", "hourly_prices", "instruments", "events"]
 
 
 def duck_frame(root: str, sql: str) -> pd.DataFrame:

@@ -18,12 +18,13 @@ from tickspark.jobs import common
 from tickspark.jobs import hourly as hourly_jobs
 from tickspark.jobs import polls as poll_jobs
 from tickspark.operators.audit import gap_report, stored_vs_new
+from tickspark.operators.compare import unmatched_rows
 from tickspark.operators.forecast import next_hour_forecast
 from tickspark.operators.resample import count_off_grid, hourly_means, hourly_stats, prepare_ticks
 from tickspark.operators.stored import keep_last
 from tickspark.plans.collect import CollectedPrices
 from tickspark.plans.ingest import ingest_polls, read_tick_table
-from tickspark.plans.refresh import HourlyStore, filled_rows, new_hourly_rows, next_run_id, refresh_hourly
+from tickspark.plans.refresh import HourlyStore, filled_rows, merge_hourly, new_hourly_rows, next_run_id, refresh_hourly
 from tickspark.schemas import RAW_TICKS
 from tickspark.session import KEYS, shared_dir
 
@@ -98,6 +99,20 @@ def scheduled_collect_and_refresh(spark: SparkSession, root: str, cutoffs=COLLEC
     return kept.hourly.read()
 
 
+def hourly_store_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Per series, whether the partitioned store gives back exactly the rows written to it."""
+    stored = common.hourly_prices(spark, root)
+    merged = merge_hourly(stored, new_hourly_rows(common.ticks(spark, root), next_run_id(stored)))
+    written = shared_dir(spark, "merged-hours")
+    merged.write.parquet(written)  # means can differ in their last bits when they are computed twice
+    merged = spark.read.schema(merged.schema).parquet(written)
+    store = HourlyStore(spark, shared_dir(spark, "hourly-store"))
+    store.start_from(merged)
+    return unmatched_rows(merged, store.read(), KEYS).select(
+        *KEYS, F.col("left_rows").alias("merged_rows"), F.col("right_rows").alias("stored_rows"),
+        F.col("left_only").alias("missing_rows"), F.col("right_only").alias("extra_rows"))
+
+
 def stored_vs_recomputed_diff(spark: SparkSession, root: str) -> DataFrame:
     """Compare current stored rows with freshly recomputed ones, hour by hour."""
     current = keep_last(common.hourly_prices(spark, root))
@@ -130,6 +145,10 @@ QUALIFY row_number() OVER (PARTITION BY exchange, symbol, order_date ORDER BY ru
 
 HOURLY_REFRESH_SQL = _merge_sql(_NEW_ROWS)
 
+HOURLY_STORE_ROUNDTRIP_SQL = f"""
+SELECT exchange, symbol, count(*) AS merged_rows, count(*) AS stored_rows, 0 AS missing_rows, 0 AS extra_rows
+FROM ({HOURLY_REFRESH_SQL}) GROUP BY ALL"""
+
 HOURLY_REFRESH_WATCHLIST_SQL = _merge_sql(
     _NEW_ROWS,
     "WHERE EXISTS (SELECT 1 FROM instruments i WHERE i.on_watchlist "

@@ -38,6 +38,14 @@ def tick_ingest_stream(spark: SparkSession, root: str, state: str | None = None)
     return read_tick_table(spark, f"{base}/ticks").select(*poll_jobs.POLL_TICK_COLUMNS)
 
 
+def stream_tick_ingest_redelivery_report(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Per landing batch, how many polls were new and how many had landed before."""
+    base = state or shared_dir(spark, "landing-stream")
+    _run(streams.landing_stream(spark, table_path(root, "poll_landings"), common.landed_polls(spark, root), f"{base}/ticks",
+                                f"{base}/log", f"{base}/checkpoint"))
+    return streams.landing_report(spark, f"{base}/log", f"{base}/ticks")
+
+
 def stream_tick_validation(spark: SparkSession, root: str, state: str | None = None,
                            min_time=tick_jobs.VALID_FROM, max_time=tick_jobs.VALID_UNTIL) -> DataFrame:
     """Raw ticks streamed into clean and quarantine tables; returns both, with reasons."""
@@ -98,6 +106,12 @@ HOURLY_REFRESH_STREAM_SQL = (
 # All polls land in one batch of the given table, so no earlier grid leaves a row.
 LANDED_TO_HOURLY_STREAM_SQL = refresh_jobs._NEW_ROWS.replace(
     "FROM raw_ticks WHERE", f"FROM ({poll_jobs.LANDED_POLLS_TO_TICKS_SQL}) WHERE")
+STREAM_TICK_INGEST_REDELIVERY_REPORT_SQL = f"""
+WITH l AS (SELECT batch_no, poll_id, row_number() OVER (PARTITION BY poll_id ORDER BY landing_id) = 1 AS first FROM poll_landings),
+t AS (SELECT poll_id, count(*) AS ticks FROM ({poll_jobs.LANDED_POLLS_TO_TICKS_SQL}) GROUP BY ALL)
+SELECT batch_no, count(*) AS records, count(*) FILTER (first) AS ingested, count(*) FILTER (NOT first) AS skipped,
+       CAST(coalesce(sum(ticks) FILTER (first), 0) AS BIGINT) AS ticks
+FROM l LEFT JOIN t USING (poll_id) GROUP BY ALL"""
 STREAM_LATEST_TICK_SQL = """
 WITH t AS (SELECT exchange, symbol, datetime, loaded_at,
                   CASE WHEN isnan(askPrice) THEN NULL ELSE askPrice END AS askPrice,

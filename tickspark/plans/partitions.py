@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickspark.session import KEYS
+
 MARK = "~"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,12 +37,15 @@ def with_folder_values(rows: DataFrame, partition_columns) -> DataFrame:
     return rows.withColumns({c: _coded(F.col(c)) for c in texts}) if texts else rows
 
 
+def decoded_keys(rows: DataFrame, partition_columns=KEYS) -> DataFrame:
+    """``rows`` with the values that text partition columns were written from."""
+    texts = _texts(rows.schema, partition_columns)
+    return rows.select(*[_decoded(F.col(c)).alias(c) if c in texts else F.col(c) for c in rows.columns])
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partition_columns) -> DataFrame:
     """The rows of a table written with :func:`with_folder_values`.
 
     Filters on the partition columns still select folders before the scan.
     """
-    texts = _texts(schema, partition_columns)
-    return spark.read.schema(schema).parquet(path).select(
-        *[_decoded(F.col(c)).alias(c) if c in texts else F.col(c) for c in schema.fieldNames()]
-    )
+    return decoded_keys(spark.read.schema(schema).parquet(path).select(*schema.fieldNames()), partition_columns)

@@ -19,7 +19,7 @@ from tickspark.plans.ingest import ingest_polls, ingest_ticks, read_tick_table
 from tickspark.plans.refresh import HourlyStore, filled_rows, next_run_id
 from tickspark.plans.partitions import read_partitioned
 from tickspark.plans.replacement import by_range, finish_replacements, is_filled, replace_partitions
-from tickspark.schemas import HOURLY_PRICE_COLUMNS, LANDED_POLLS, PRICE_COLUMNS, RAW_TICKS
+from tickspark.schemas import HOURLY_PRICE_COLUMNS, LANDED_POLLS, POLL_LANDINGS, PRICE_COLUMNS, RAW_TICKS
 from tickspark.session import KEYS, prepare_session, staged
 from tickspark.sources.landed import poll_ticks
 from tickspark.streaming.sources import read_stream, start
@@ -45,6 +45,46 @@ def ingest_stream(spark: SparkSession, polls_path: str, tick_table: str, checkpo
                  **trigger)
 
 
+def landing_stream(spark: SparkSession, landings_path: str, polls: DataFrame, tick_table: str, log: str,
+                   checkpoint: str, max_files_per_trigger: int | None = None, **trigger):
+    """Landing records → ticks of the polls that landed, and a log of all records.
+
+    The log keeps every record, also those of polls that landed before, in one
+    folder for each micro-batch: a replayed batch replaces its own. Which record
+    of a poll was the first is decided by :func:`landing_report` from the log, so
+    the order in which records are read does not matter.
+    """
+    prepare_session(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        s, path = batch.sparkSession, f"{log}/micro_batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        landed = s.read.schema(POLL_LANDINGS).parquet(path)
+        lo, hi = landed.agg(F.min("poll_id"), F.max("poll_id")).first()
+        if lo is not None:
+            near = poll_ticks(polls.where(F.col("poll_id").between(lo, hi)))
+            ingest_ticks(s, semi_join_keys(near, landed, ["poll_id"]), tick_table)
+
+    return start(read_stream(spark, landings_path, POLL_LANDINGS, max_files_per_trigger), handle, checkpoint, **trigger)
+
+
+def landing_report(spark: SparkSession, log: str, tick_table: str) -> DataFrame:
+    """Per landing batch: its records, polls ingested and skipped, and ticks of the ingested ones.
+
+    A record is skipped if its poll has a record with a smaller ``landing_id``.
+    """
+    landed = spark.read.schema(POLL_LANDINGS).parquet(log)
+    first = landed.groupBy("poll_id").agg(F.min(F.struct("landing_id", "batch_no")).alias("first"))
+    ticks = read_tick_table(spark, tick_table).groupBy("poll_id").agg(F.count("*").alias("ticks"))
+    ingested = first.join(ticks, "poll_id", "left").groupBy(F.col("first.batch_no").alias("batch_no")).agg(
+        F.count("*").alias("ingested"), F.coalesce(F.sum("ticks"), F.lit(0)).alias("ticks"))
+    records = landed.groupBy("batch_no").agg(F.count("*").alias("records"))
+    taken = F.coalesce("ingested", F.lit(0))
+    return records.join(ingested, "batch_no", "left").select(
+        "batch_no", "records", taken.alias("ingested"), (F.col("records") - taken).alias("skipped"),
+        F.coalesce("ticks", F.lit(0)).alias("ticks"))
+
+
 def validation_stream(spark: SparkSession, ticks_path: str, clean_table: str, quarantine_table: str,
                       checkpoint: str, min_time, max_time,
                       max_files_per_trigger: int | None = None, **trigger):
