@@ -15,9 +15,11 @@ replaced by made-up values of the same kind:
 * A surrogate keeps the separators, length and case of what it replaces; card and
   account numbers keep their checksum's remainder, and a name its script and
   gender. IPv6 addresses are written in full.
+* Names are also found after words that introduce or sign ("my name is", "Best regards,").
 * Surrogates depend on a secret key. They lie where no real ones are: reserved
   mail domains and addresses, area codes, card and social security numbers that
-  start with a digit never issued. Account numbers have a bank code of zeros or X.
+  start with a digit never issued. There are about 250 million reserved IPv4
+  addresses; a corpus with more different ones ends in an error. Account numbers have a bank code of zeros or X.
 
 Everything is built from Spark's own functions. Only documents with a match move
 in a shuffle.
@@ -36,6 +38,13 @@ TITLES = {
     "man": ["Mr", "MR", "Herrn", "Herr", "HERR", "Monsieur", "Señor", "Sr", "Господин", "господин", "г-н"],
     "given": ["Mx", "Dr", "DR", "Doctor", "Doktor", "Professor", "Prof", "PROF", "Доктор", "доктор", "Профессор", "профессор"],
 }
+#: Words before a name that tell no gender, as titles do not that both have.
+INTRODUCTIONS = [
+    "my name is", "My name is", "mein Name ist", "Mein Name ist", "ich heiße", "Ich heiße", "je m'appelle", "Je m'appelle",
+    "me llamo", "Me llamo", "меня зовут", "Меня зовут", "Best regards,", "Kind regards,", "Regards,", "Sincerely,", "Yours,", "Grüßen", "Grüßen,", "Cordialement,",
+    "Saludos,", "Atentamente,",
+]
+TITLES["given"] += INTRODUCTIONS
 #: Words that start a sentence after an abbreviation ("Ocean Dr. The house") and are no names.
 NO_NAMES = (
     "The This That These Those There Then They An And As At But By For From He Her His How If In It Its My No Not Of On Or Our She So To We "
@@ -56,11 +65,11 @@ ENDINGS = {
 
 _TITLE = {g: r"(?<![\p{L}\p{N}])(?:" + "|".join(t) + r")(?:\.\s{0,2}|\s{1,2})" for g, t in TITLES.items()}
 _ANY_TITLE = r"(?<![\p{L}\p{N}])(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")(?:\.\s{0,2}|\s{1,2})"
-#: One word of a name; hyphens stand between words.
+#: One word of a name; hyphens stand between words. Repetitions of groups are bounded: Java needs stack for each.
 _WORD = r"(?<![\p{L}\p{M}\p{N}])\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+"
-_NAME = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)})[ -]){{0,3}}(?!(?:{'|'.join(NO_NAMES)})(?!\p{{L}})){_WORD}(?:-{_WORD})*"
+_NAME = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)})[ -]){{0,3}}(?!(?:{'|'.join(NO_NAMES)})(?!\p{{L}})){_WORD}(?:-{_WORD}){{0,9}}"
 #: Titles and the up to four names after them.
-TITLED = rf"(?:{_ANY_TITLE})++{_NAME}(?: {_NAME}){{0,3}}"
+TITLED = rf"(?:{_ANY_TITLE}){{1,5}}+{_NAME}(?: {_NAME}){{0,3}}"
 #: Countries by the length of their account numbers.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -80,9 +89,9 @@ _IPV6 = (
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _PATTERNS = [
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,126}\p{L}{2,}",
     rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    r"(?<![\p{L}\p{N}])(?=[\w-]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,})(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}])(?=[0-9A-Za-z][\w-]{0,100}\d|\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,})(?![\p{L}\p{N}])",
     rf"(?<![\p{{L}}\p{{N}}]){_IBAN}(?![\p{{L}}\p{{N}}])",
     rf"(?<![\p{{L}}\p{{N}}:.]){_IPV6}(?![\p{{L}}\p{{N}}:]|\.\d)",
     r"(?<![\d.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
@@ -91,6 +100,7 @@ _PATTERNS = [
     r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
     r"(?<![\p{L}\p{N}+.,])(?:\+?1 )?[2-9]\d\d \d{3}[ -]\d{4}(?![\p{L}\p{N}]|[.,]\d)",
     r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
+    r"(?<![\p{L}\p{N}+.,/-])0\d{2,4}([ -])\d{3,4}(?:\2\d{3,4})(?![\p{L}\p{N}]|[.,/-]\d)",
 ]
 #: All personal data but names.
 ENTITY = "|".join(_PATTERNS)
