@@ -91,7 +91,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _PATTERNS = [
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,126}\p{L}{2,}",
     rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    r"(?<![\p{L}\p{N}])(?=[0-9A-Za-z][\w-]{0,100}\d|\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|sk-[0-9A-Za-z]{20,})(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}])(?:(?=[a-f]{0,99}\d)[0-9a-f]{32,}|(?=[A-F]{0,99}\d)[0-9A-F]{32,}|AKIA(?=[A-Z]{0,15}\d)[0-9A-Z]{16}"
+    r"|gh[a-z]_(?=[A-Za-z]{0,35}\d)[0-9A-Za-z]{36}|sk-(?=[A-Za-z]{0,99}\d)[0-9A-Za-z]{20,})(?![\p{L}\p{N}])",
     rf"(?<![\p{{L}}\p{{N}}]){_IBAN}(?![\p{{L}}\p{{N}}])",
     rf"(?<![\p{{L}}\p{{N}}:.]){_IPV6}(?![\p{{L}}\p{{N}}:]|\.\d)",
     r"(?<![\d.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
