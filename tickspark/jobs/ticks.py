@@ -12,7 +12,8 @@ from tickspark.operators import analytics, candles, crossings, quality
 from tickspark.operators.backtest import backtest_forecast
 from tickspark.operators.joins import semi_join_keys, series_frame
 from tickspark.operators.resample import hourly_means
-from tickspark.schemas import VALIDATED_TICKS
+from tickspark.plans.ingest import import_raw_ticks, read_tick_table
+from tickspark.schemas import RAW_TICKS, VALIDATED_TICKS
 from tickspark.session import KEYS, shared_dir
 
 # Time range every tick of the collector falls in; earlier or later times are
@@ -238,11 +239,9 @@ def tick_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     Every tick, copies included, must come back unchanged through the
     ``exchange``/``symbol`` partition folders.
     """
-    from tickspark.plans.ingest import import_raw_ticks
-
     table = shared_dir(spark, "tick-table")
     import_raw_ticks(common.raw_ticks(spark, root), table)
-    return common.read_raw_ticks(spark, table)
+    return read_tick_table(spark, table).select(*RAW_TICKS.fieldNames())
 
 
 TICK_TABLE_ROUNDTRIP_SQL = "SELECT * FROM raw_ticks"
