@@ -1,13 +1,14 @@
 """Byte-level BPE encoding that encodes each distinct word of the corpus once.
 
-Documents are dealt to blocks, compressed. A block lists its distinct words with their
-positions; the lists, not the single occurrences, are dealt again by a hash of
-the word. There each distinct word of the whole corpus is encoded once, and its
-ids go back to every block that asked, in the order of the block's list. The
-block then puts its documents together, position by position. Decoding joins ids
-with the table of token bytes, whose size the vocabulary fixes.
-
-Words are the pieces of ``words.spaced_words``: every match of the split pattern
+Documents are dealt to blocks, compressed. A block lists its distinct words, each
+with its place in the list. These rows are shuffled and sorted by word, so that all
+blocks' copies of a word lie together and it is encoded once; its ids are joined
+back to every block that asked. The block then puts its documents together, position
+by position. A block asks once for each distinct word, so the rows that are shuffled
+grow with the corpus and no faster. Decoding joins ids with the table of token bytes,
+whose size the vocabulary fixes.
+
+Words are the pieces of ``words.split_words``: every match of the split pattern
 lies within one of them.
 """
 
@@ -20,15 +21,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import tiktoken
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.words import BYTE_LEVEL_PATTERN, spaced_words
+from tickspark.llm.words import BYTE_LEVEL_PATTERN, split_words
 
-#: Text bytes in one block of documents, and text bytes for each group of words.
-BLOCK_BYTES, GROUP_BYTES = 16_000_000, 64_000_000
+#: Text bytes in one block of documents.
+BLOCK_BYTES = 16_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,14 +40,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _block_words(block: pa.Table) -> tuple[list[int | None], list[list[str]], list[str]]:
     """Ids of a block's documents, their words in order, and the distinct words, sorted."""
     ids = [i for part in block.column("doc_ids").to_pylist() for i in part]
-    cut = [spaced_words(t.decode()) for part in block.column("texts") for t in _unpacked(part.as_py())]
+    cut = [split_words(t.decode()) for part in block.column("texts") for t in _unpacked(part.as_py())]
     return ids, cut, sorted(set().union(*cut))
 
 
-def _group_of(word: bytes, groups: int) -> int:
-    return xxhash.xxh32_intdigest(word) % groups
-
-
 def _packed(parts: list[bytes]) -> bytes:
     """Byte strings with their lengths in front, compressed."""
     return zstandard.compress(struct.pack(f"<I{len(parts)}I", len(parts), *map(len, parts)) + b"".join(parts))
@@ -63,20 +59,13 @@ def _unpacked(data: bytes) -> list[bytes]:
     return parts
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:
-    """``doc_id``, ``ids`` (binary, little-endian unsigned 32-bit) and ``decoded`` (binary) of every row.
-
-    Ids are those of the ``tiktoken`` library without special tokens; a null
-    text counts as empty. ``decoded`` holds the bytes that the ids stand for.
-    Repeated rows come back as often as they are in ``docs``.
-    """
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """``block``, ``doc_ids`` and compressed ``texts``: parts of blocks of about ``BLOCK_BYTES``."""
     text = F.coalesce("text", F.lit(""))
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    groups = 1 + size // GROUP_BYTES
+    blocks = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES
     rows = docs.select(F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long"), text.cast("binary").alias("text"))
 
-    def dealt_to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = defaultdict(lambda: ([], []))
             for block, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -90,39 +79,49 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTERN)
                 ["block", "doc_ids", "texts"],
             )
 
+    return rows.mapInArrow(dealt, "block long, doc_ids array<long>, texts binary")
+
+
+def distinct_words(blocks: DataFrame) -> DataFrame:
+    """``block``, ``place`` and ``word``: the distinct words of each block, numbered in their order."""
+
     def listed(block: pa.Table) -> pa.Table:
         _, _, words = _block_words(block)
-        dealt: list[list[bytes]] = [[] for _ in range(groups)]
-        for word in words:
-            coded = word.encode()
-            dealt[_group_of(coded, groups)].append(coded)
-        number = block.column("block")[0].as_py()
-        return pa.table({"block": [number] * groups, "group": range(groups), "words": [_packed(w) for w in dealt]},
-                        schema=pa.schema([("block", pa.int64()), ("group", pa.int64()), ("words", pa.binary())]))
-
-    def encoded(group: pa.Table) -> pa.Table:
+        return pa.table({
+            "block": pa.repeat(block.column("block")[0], len(words)), "place": pa.array(range(len(words)), pa.int32()), "word": pa.array(words, pa.string()),
+        })
+
+    return blocks.groupBy("block").applyInArrow(listed, "block long, place int, word string")
+
+
+def encode(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:
+    """``doc_id``, ``ids`` (binary, little-endian unsigned 32-bit) and ``decoded`` (binary) of every row.
+
+    Ids are those of the ``tiktoken`` library without special tokens; a null
+    text counts as empty, and an empty text has no ids. ``decoded`` holds the bytes
+    that the ids stand for. Repeated rows come back as often as they are in ``docs``,
+    an empty table gives no rows, and other columns are left out. Texts of any length
+    are encoded whole; a block holds at least one, so the longest must fit in a task.
+    """
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coding = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=read_ranks(ranks_path), special_tokens={})
-        known: dict[bytes, bytes] = {}
-        answers = []
-        for words in group.column("words"):
-            asked = _unpacked(words.as_py())
-            for word in asked:
-                if word not in known:
-                    ids = coding.encode_ordinary(word.decode())
-                    known[word] = struct.pack(f"<{len(ids)}I", *ids)
-            answers.append(_packed([known[w] for w in asked]))
-        return pa.table({"block": group.column("block"), "group": group.column("group"), "ids": pa.array(answers, pa.binary())})
+        for batch in batches:
+            words = batch.column("word").dictionary_encode()  # equal words lie together
+            ids = [coding.encode_ordinary(w) for w in words.dictionary.to_pylist()]
+            packed = pa.array([struct.pack(f"<{len(i)}I", *i) for i in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), packed.take(words.indices)], ["block", "place", "ids"])
 
     def assembled(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, cut, words = _block_words(block)
-        waiting = {g.as_py(): iter(_unpacked(i.as_py())) for g, i in zip(answers.column("group"), answers.column("ids"), strict=True)}
-        ids_of = {word: next(waiting[_group_of(word.encode(), groups)]) for word in words}
+        answered = dict(zip(answers.column("place").to_pylist(), answers.column("ids").to_pylist(), strict=True))
+        ids_of = {word: answered[place] for place, word in enumerate(words)}
         token_bytes = {i: t for t, i in read_ranks(ranks_path).items()}
         ids = [b"".join([ids_of[w] for w in doc]) for doc in cut]
         decoded = [b"".join([token_bytes[i] for i in struct.unpack(f"<{len(d) // 4}I", d)]) for d in ids]
         return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.binary())})
 
-    by_block = rows.mapInArrow(dealt_to_blocks, "block long, doc_ids array<long>, texts binary").groupBy("block")
-    asked = by_block.applyInArrow(listed, "block long, group long, words binary")
-    answered = asked.groupBy("group").applyInArrow(encoded, "block long, group long, ids binary")
-    return by_block.cogroup(answered.groupBy("block")).applyInArrow(assembled, "doc_id long, ids binary, decoded binary")
+    blocks = _in_blocks(docs)
+    together = distinct_words(blocks).repartition("word").sortWithinPartitions("word")
+    answers = together.mapInArrow(encoded, "block long, place int, ids binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assembled, "doc_id long, ids binary, decoded binary")
