@@ -14,7 +14,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tickspark.llm import encoding, fingerprints, lines, near_copies, packing, quality, sharding, surrogates, token_counts
-from tickspark.llm.words import BYTE_LEVEL_PATTERN
+from tickspark.llm.words import BYTE_LEVEL_PATTERN, split_words
 
 LINE = "A line of the footer that stands in very many documents."
 WORDS = "alpha beta gamma delta épsilon ζήτα eta theta 四 iota kappa lambda mu nu xi 12 don't".split()
@@ -129,6 +129,14 @@ def test_all_fingerprints_within_two_bits_are_linked(spark):
     assert {tuple(r) for r in fingerprints.within(table, 3).collect()} == near(3)
 
 
+def test_pairs_that_share_too_few_bytes_are_dropped_by_their_tally(spark):
+    """Two bits can change two bytes at most, so six of eight are sure to be equal."""
+    values = [0x0101010101010101, 0x0101010101010202, 0x0101010101030303]
+    met = {(r["f"], r["g"]): r["tally"] for r in near_copies.met_fingerprints(spark.createDataFrame([(v,) for v in values], "fingerprint long")).collect()}
+    assert met == {(values[0], values[1]): 6, (values[0], values[2]): 5, (values[1], values[2]): 5}
+    assert near_copies.linked_fingerprints(spark.createDataFrame([(0x01,), (0x03,), (0x010101,)], "fingerprint long"), 2).count() == 2
+
+
 def test_shared_lines_stay_in_the_last_document_only(docs):
     kept = lines.drop_repeated_lines(docs, batches=5, fan_in=2)
     assert set(docs.columns) | {"n_lines", "n_dropped"} == set(kept.columns)
@@ -144,6 +152,26 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs):
     assert found == [(i, t, coding.encode_ordinary(t)) for i, t in texts()]
 
 
+def test_words_are_cut_where_the_pattern_cuts():
+    """Random white space, code and control characters, encoded by words and whole."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coding = tiktoken.Encoding("test", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=encoding.read_ranks(path), special_tokens={})
+    rng = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(rng.choices([" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u3000", "a", "I'll", "7", "é", "}", "'s"], k=rng.randrange(12)))
+        words = split_words(text)
+        assert "".join(words) == text and [i for w in words for i in coding.encode_ordinary(w)] == coding.encode_ordinary(text), ascii(text)
+    assert split_words("if a:\n    return  b\n") == ["if", " a:", "\n   ", " return", " ", " b", "\n"]
+
+
+def test_word_rows_grow_with_the_corpus(spark, monkeypatch):
+    """Four times the text gives about four times the rows, not sixteen."""
+    monkeypatch.setattr(encoding, "BLOCK_BYTES", 10_000)
+    table = spark.createDataFrame([(i, sentence(i, 300)) for i in range(400)], "doc_id long, text string")
+    few, many = (encoding.distinct_words(encoding._in_blocks(t)).count() for t in (table.where("doc_id < 100"), table))
+    assert 3 * few < many < 5 * few
+
+
 def test_packing_keeps_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -6,19 +6,18 @@ duplicates if few bits of their fingerprints differ.
 
 Links are found through an inverted index on the bytes of the fingerprints. Two
 fingerprints that differ in at most ``d`` bits differ in at most ``d`` of their
-eight bytes, so they share at least ``8 - d`` bytes at the same positions. One
-posting list for each byte and position would hold 1/256 of all fingerprints,
-so a list here stands for a combination of ``8 - d`` positions with their
-bytes: every pair that reaches the guaranteed count meets in one, and few others
-do. Pairs that meet are tallied over all eight positions, and those that reach
-the count are verified on their bits. Only distinct fingerprints are indexed; a
-fingerprint has a bounded number of others within ``d`` bits, however many
-copies a text has.
+eight bytes, so they are sure to share ``8 - d`` bytes at the same positions. One
+posting list for each byte and position would hold 1/256 of all fingerprints, so a
+list here stands for one position fewer than the sure number, with their bytes.
+For each pair that meets in a list, the positions with equal bytes are tallied;
+pairs below the sure number are dropped, the others verified on their bits. Only
+distinct fingerprints are indexed, however many copies a text has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -74,22 +73,29 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return rows.mapInArrow(mark, "doc_id long, text_hash long, fingerprint long")
 
 
-def linked_fingerprints(distinct: DataFrame, bits: int = 2) -> DataFrame:
-    """Pairs ``f``, ``g`` of the distinct ``fingerprint`` values that differ in 1 to ``bits`` bits.
+def met_fingerprints(distinct: DataFrame, bits: int = 2) -> DataFrame:
+    """Pairs ``f`` < ``g`` of the distinct ``fingerprint`` values that share a posting list, and their ``tally``.
 
-    A pair can come more than once. ``bits`` is at most 7.
+    ``tally`` is the number of positions at which they have equal bytes. A pair comes
+    once, from the list of the first positions that it shares. ``bits`` is at most 7.
     """
-    shared = 8 - bits
-    masks = [sum(0xFF << 8 * p for p in places) for places in combinations(range(8), shared)]
-    signed = [m - 2**64 if m >= 2**63 else m for m in masks]
-    postings = distinct.select(
-        F.col("fingerprint").alias("f"), F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed]))
-    ).toDF("f", "places", "bytes")
-    others = postings.withColumnRenamed("f", "g")
-    differ = F.col("f").bitwiseXOR(F.col("g"))
-    tally = sum(F.when(differ.bitwiseAND(F.lit(0xFF << 8 * p if p < 7 else -(1 << 56))) == 0, 1).otherwise(0) for p in range(8))
-    met = postings.join(others, ["places", "bytes"]).where(F.col("f") < F.col("g"))
-    return met.where((tally >= shared) & (F.bit_count(differ) <= bits)).select("f", "g")
+    listed = max(1, 7 - bits)
+    lists = list(combinations(range(8), listed))
+    byte = [F.lit(0xFF << 8 * p if p < 7 else -(1 << 56)) for p in range(8)]
+    keys = [reduce(Column.bitwiseOR, [byte[p] for p in places]) for places in lists]
+    postings = distinct.select(F.col("fingerprint").alias("f"), F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(k) for k in keys])))
+    postings = postings.toDF("f", "list", "bytes")
+    equal = [F.col("f").bitwiseXOR(F.col("g")).bitwiseAND(b) == 0 for b in byte]
+    last = F.element_at(F.array(*[F.lit(places[-1]) for places in lists]), F.col("list") + 1)
+    up_to_last = sum((e & (last >= p)).cast("int") for p, e in enumerate(equal))
+    met = postings.join(postings.withColumnRenamed("f", "g"), ["list", "bytes"]).where((F.col("f") < F.col("g")) & (up_to_last == listed))
+    return met.select("f", "g", sum(e.cast("int") for e in equal).alias("tally"))
+
+
+def linked_fingerprints(distinct: DataFrame, bits: int = 2) -> DataFrame:
+    """Pairs ``f`` < ``g`` of the distinct ``fingerprint`` values that differ in 1 to ``bits`` bits, once each."""
+    candidates = met_fingerprints(distinct, bits).where(F.col("tally") >= 8 - bits)
+    return candidates.where(F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= bits).select("f", "g")
 
 
 def near_copies(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
