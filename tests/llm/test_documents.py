@@ -164,14 +164,19 @@ def test_words_are_cut_where_the_pattern_cuts():
     assert split_words("if a:\n    return  b\n") == ["if", " a:", "\n   ", " return", " ", " b", "\n"]
 
 
-def test_word_rows_grow_with_the_corpus(spark, monkeypatch):
-    """Four times the text gives about four times the rows, not sixteen."""
-    monkeypatch.setattr(encoding, "BLOCK_BYTES", 10_000)
+def test_word_rows_grow_with_the_corpus(spark):
+    """Four times the blocks and groups give about four times the rows, not sixteen: no row is written for a group without words."""
     table = spark.createDataFrame([(i, sentence(i, 300)) for i in range(400)], "doc_id long, text string")
-    few, many = (encoding.distinct_words(encoding._in_blocks(t)).count() for t in (table.where("doc_id < 100"), table))
+    few, many = (encoding.distinct_words(encoding.in_blocks(t, n), 10 * n).count() for t, n in ((table.where("doc_id < 100"), 20), (table, 80)))
     assert 3 * few < many < 5 * few
 
 
+def test_forgotten_words_are_encoded_again(docs, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    monkeypatch.setattr(encoding, "KNOWN_BYTES", 500)
+    assert sorted((of(r), bytes(r["decoded"]).decode()) for r in encoding.encode(docs, path).collect()) == texts()
+
+
 def test_packing_keeps_every_token_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

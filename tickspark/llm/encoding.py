@@ -1,12 +1,16 @@
 """Byte-level BPE encoding that encodes each distinct word of the corpus once.
 
-Documents are dealt to blocks, compressed. A block lists its distinct words, each
-with its place in the list. These rows are shuffled and sorted by word, so that all
-blocks' copies of a word lie together and it is encoded once; its ids are joined
-back to every block that asked. The block then puts its documents together, position
-by position. A block asks once for each distinct word, so the rows that are shuffled
-grow with the corpus and no faster. Decoding joins ids with the table of token bytes,
-whose size the vocabulary fixes.
+Documents are dealt to blocks, compressed. A block lists its distinct words, and the
+lists, not the single occurrences, are dealt again to groups by a hash of the word.
+All blocks' copies of a word meet in one group, where it is encoded once, and its ids
+are joined back to every block that asked, in the order of the block's list. The block
+then puts its documents together, position by position. Decoding joins ids with the
+table of token bytes, whose size the vocabulary fixes.
+
+A block writes a row for each group that it has words for, ``MOST_GROUPS`` at most, so
+the rows grow no faster than the corpus. Where that makes groups large, they are still
+read row by row: only the words remembered are bounded, and one met again after it was
+forgotten is encoded again.
 
 Words are the pieces of ``words.split_words``: every match of the split pattern
 lies within one of them.
@@ -21,14 +25,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import tiktoken
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.words import BYTE_LEVEL_PATTERN, split_words
 
-#: Text bytes in one block of documents.
-BLOCK_BYTES = 16_000_000
+#: Text bytes in one block of documents, and text bytes for each group of words.
+BLOCK_BYTES, GROUP_BYTES = 16_000_000, 64_000_000
+#: Groups that one block deals its words to, and memory for the words that a task remembers.
+MOST_GROUPS, KNOWN_BYTES = 16_384, 400_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,6 +51,10 @@ def _block_words(block: pa.Table) -> tuple[list[int | None], list[list[str]], li
     return ids, cut, sorted(set().union(*cut))
 
 
+def _group_of(word: bytes, groups: int) -> int:
+    return xxhash.xxh32_intdigest(word) % groups
+
+
 def _packed(parts: list[bytes]) -> bytes:
     """Byte strings with their lengths in front, compressed."""
     return zstandard.compress(struct.pack(f"<I{len(parts)}I", len(parts), *map(len, parts)) + b"".join(parts))
@@ -59,10 +70,9 @@ def _unpacked(data: bytes) -> list[bytes]:
     return parts
 
 
-def _in_blocks(docs: DataFrame) -> DataFrame:
-    """``block``, ``doc_ids`` and compressed ``texts``: parts of blocks of about ``BLOCK_BYTES``."""
+def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
+    """``block``, ``doc_ids`` and compressed ``texts``: the documents dealt to ``blocks``, each block in one or more rows."""
     text = F.coalesce("text", F.lit(""))
-    blocks = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES
     rows = docs.select(F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long"), text.cast("binary").alias("text"))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,16 +92,21 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(dealt, "block long, doc_ids array<long>, texts binary")
 
 
-def distinct_words(blocks: DataFrame) -> DataFrame:
-    """``block``, ``place`` and ``word``: the distinct words of each block, numbered in their order."""
+def distinct_words(blocks: DataFrame, groups: int) -> DataFrame:
+    """``block``, ``group`` and compressed ``words``: each block's distinct words, sorted, for every group that has some."""
 
     def listed(block: pa.Table) -> pa.Table:
         _, _, words = _block_words(block)
+        dealt = defaultdict(list)
+        for word in words:
+            coded = word.encode()
+            dealt[_group_of(coded, groups)].append(coded)
         return pa.table({
-            "block": pa.repeat(block.column("block")[0], len(words)), "place": pa.array(range(len(words)), pa.int32()), "word": pa.array(words, pa.string()),
+            "block": pa.repeat(block.column("block")[0], len(dealt)), "group": pa.array(dealt, pa.int32()),
+            "words": pa.array([_packed(w) for w in dealt.values()], pa.binary()),
         })
 
-    return blocks.groupBy("block").applyInArrow(listed, "block long, place int, word string")
+    return blocks.groupBy("block").applyInArrow(listed, "block long, group int, words binary")
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:
@@ -104,24 +119,42 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTERN)
     are encoded whole; a block holds at least one, so the longest must fit in a task.
     """
 
+    size = docs.agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))))).first()[0] or 0
+    groups = min(MOST_GROUPS, 1 + size // GROUP_BYTES)
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coding = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=read_ranks(ranks_path), special_tokens={})
+        known: dict[bytes, bytes] = {}
+        held = 0
         for batch in batches:
-            words = batch.column("word").dictionary_encode()  # equal words lie together
-            ids = [coding.encode_ordinary(w) for w in words.dictionary.to_pylist()]
-            packed = pa.array([struct.pack(f"<{len(i)}I", *i) for i in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), packed.take(words.indices)], ["block", "place", "ids"])
+            for block, group, words in zip(*batch.columns, strict=True):
+                answers = []
+                for word in _unpacked(words.as_py()):
+                    coded = known.get(word)
+                    if coded is None:
+                        ids = coding.encode_ordinary(word.decode())
+                        coded = struct.pack(f"<{len(ids)}I", *ids)
+                        held += 200 + len(word) + len(coded)  # two objects and their place in the table
+                        if held > KNOWN_BYTES:
+                            known.clear()
+                            held = 0
+                        known[word] = coded
+                    answers.append(coded)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()], pa.int64()), pa.array([group.as_py()], pa.int32()), pa.array([_packed(answers)], pa.binary())],
+                    ["block", "group", "ids"],
+                )
 
     def assembled(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, cut, words = _block_words(block)
-        answered = dict(zip(answers.column("place").to_pylist(), answers.column("ids").to_pylist(), strict=True))
-        ids_of = {word: answered[place] for place, word in enumerate(words)}
+        waiting = {g.as_py(): iter(_unpacked(i.as_py())) for g, i in zip(answers.column("group"), answers.column("ids"), strict=True)}
+        ids_of = {word: next(waiting[_group_of(word.encode(), groups)]) for word in words}
         token_bytes = {i: t for t, i in read_ranks(ranks_path).items()}
         ids = [b"".join([ids_of[w] for w in doc]) for doc in cut]
         decoded = [b"".join([token_bytes[i] for i in struct.unpack(f"<{len(d) // 4}I", d)]) for d in ids]
         return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.binary())})
 
-    blocks = _in_blocks(docs)
-    together = distinct_words(blocks).repartition("word").sortWithinPartitions("word")
-    answers = together.mapInArrow(encoded, "block long, place int, ids binary")
+    blocks = in_blocks(docs, 1 + size // BLOCK_BYTES)
+    together = distinct_words(blocks, groups).repartition("group").sortWithinPartitions("group")
+    answers = together.mapInArrow(encoded, "block long, group int, ids binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assembled, "doc_id long, ids binary, decoded binary")
