@@ -6,7 +6,7 @@ import numpy as np
 
 from tickspark.llm.components import components
 from tickspark.llm.tables import Scratch
-from tickspark.llm.vectors import near_vectors
+from tickspark.llm.vectors import candidates, early_pairs, near_vectors
 
 
 def test_recall_against_all_pairs(spark):
@@ -34,6 +34,26 @@ def test_vectors_of_every_length_are_compared(spark):
     assert found == {i: (1, i - i % 4 + i % 2) for i in range(12)} | {20: (0, 20)}
 
 
+def test_shared_pivots_choose_what_is_compared():
+    nearest = np.array([[0, 1, 2, 3], [0, 1, 2, 9], [0, 1, 7, 8], [1, 2, 5, 6]])
+    lists = np.array([[1, 2], [1, 2], [1, 7], [12, 15]])
+    every = np.arange(4)
+    found = candidates(nearest, lists, every, every, of=1, shared=3)
+    assert found[0, 1] and not found[0, 2] and not found[1, 3]  # three, two and two pivots in common
+    assert not candidates(nearest, lists, every, every, of=2, shared=3)[0, 1]  # compared in list 1 already
+
+
+def test_lists_of_a_vector_grow_slower_than_pivots():
+    assert [len(early_pairs(n)) for n in (1, 2, 64)] == [1, 1, 16]
+    assert len(early_pairs(32_768)) < 100
+
+
+def test_equal_vectors_count_as_links(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(5, 3_005)] + [(4_000, [1.0, 0.1]), (1, [0.0, 1.0])]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert found == {i: (3_000, 5) for i in [*range(5, 3_005), 4_000]} | {1: (0, 1)}
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")).first()["component_id"] == 1
 
