@@ -137,6 +137,13 @@ def test_pairs_that_share_too_few_bytes_are_dropped_by_their_tally(spark):
     assert near_copies.linked_fingerprints(spark.createDataFrame([(0x01,), (0x03,), (0x010101,)], "fingerprint long"), 2).count() == 2
 
 
+def test_posting_lists_are_not_broadcast(spark):
+    """They are many times larger than the fingerprints, which Spark takes for their size."""
+    table = spark.range(100).withColumnRenamed("id", "fingerprint")
+    plan = near_copies.linked_fingerprints(table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_shared_lines_stay_in_the_last_document_only(docs):
     kept = lines.drop_repeated_lines(docs, batches=5, fan_in=2)
     assert set(docs.columns) | {"n_lines", "n_dropped"} == set(kept.columns)

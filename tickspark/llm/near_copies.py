@@ -88,7 +88,8 @@ def met_fingerprints(distinct: DataFrame, bits: int = 2) -> DataFrame:
     equal = [F.col("f").bitwiseXOR(F.col("g")).bitwiseAND(b) == 0 for b in byte]
     last = F.element_at(F.array(*[F.lit(places[-1]) for places in lists]), F.col("list") + 1)
     up_to_last = sum((e & (last >= p)).cast("int") for p, e in enumerate(equal))
-    met = postings.join(postings.withColumnRenamed("f", "g"), ["list", "bytes"]).where((F.col("f") < F.col("g")) & (up_to_last == listed))
+    # Spark estimates the postings as small as the fingerprints they are made from and would broadcast them.
+    met = postings.hint("merge").join(postings.withColumnRenamed("f", "g"), ["list", "bytes"]).where((F.col("f") < F.col("g")) & (up_to_last == listed))
     return met.select("f", "g", sum(e.cast("int") for e in equal).alias("tally"))
 
 
