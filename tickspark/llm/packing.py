@@ -22,17 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.words import BYTE_LEVEL_PATTERN, letters_to_bytes, spaced_words
+from tickspark.llm.words import BYTE_LEVEL_PATTERN, letters_to_bytes
 
-#: A task forgets the words out of use once it remembers so many.
-KNOWN_WORDS = 400_000
 
-
-class WordEncoder:
+class TextEncoder:
     """Token ids by a byte-level tokenizer file, as little-endian unsigned 32-bit integers.
 
     The result is that of the ``tokenizers`` library without added special
-    tokens. Words are encoded once and remembered while they stay in use.
+    tokens. Texts are encoded whole: looking up remembered words takes longer where
+    many words are rare.
     """
 
     def __init__(self, path: str) -> None:
@@ -40,24 +38,10 @@ class WordEncoder:
             spec = json.load(file)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {letters_to_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        self.coding = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        coding = self.coding
-        ids = coding.encode(text, allowed_special="all") if "<|" in text else coding.encode_ordinary(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [spaced_words(t) for t in texts]
-        used = set().union(*cut)
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {w: self.known[w] for w in used if w in self.known}
-        known = self.known
-        for word in used:
-            if word not in known:
-                known[word] = self._ids(word)
-        return [b"".join([known[w] for w in words]) for words in cut]
+        self.coding = tiktoken.Encoding("texts", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        return self.coding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def pieces(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -128,7 +112,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0)
     end = struct.pack("<I", end_id)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = TextEncoder(tokenizer)
         sequences = Sequences(capacity, TaskContext.get().partitionId() << 40)
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
@@ -136,8 +120,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0)
 
         for batch in batches:
             full = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
-                ids += end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                ids = encoder.encode(text) + end
                 n = len(ids) // 4
                 for start, length in pieces(n, capacity):
                     full += sequences.add(length, (doc_id, start, ids[4 * start : 4 * (start + length)], n))

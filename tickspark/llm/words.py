@@ -4,9 +4,7 @@ The split pattern of byte-level vocabularies lets a word take one space before
 it. A single space therefore starts a new piece, and a text can be encoded word
 by word, which lets words be remembered. Of a longer run of white space, the
 last character belongs to the word after it, if there is one, and the others
-form a piece of their own. ``split_words`` cuts all texts by these rules.
-``spaced_words`` is the quicker form for prose: it cuts at single spaces only,
-and leaves a text whole if a longer run in it matters.
+form a piece of their own. ``split_words`` cuts texts by these rules.
 """
 
 from __future__ import annotations
@@ -31,17 +29,6 @@ def letters_to_bytes(token: str) -> bytes:
     return bytes(_LETTER_BYTES[c] for c in token)
 
 
-_BOUND = re.compile(r"\s (?:\s|\Z)")
-
-
-def spaced_words(text: str) -> list[str]:
-    """Pieces of ``text`` that can be encoded one by one: each starts with its space."""
-    if _BOUND.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
-
-
 #: White space as the tokenizers see it; Python's own ``\s`` has four control characters more.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
